@@ -7,3 +7,14 @@ reports. Jobs that write (landing, loads, compaction, streams) write into a
 new folder under the session's checkpoint directory unless given a target,
 and return what they wrote, read back.
 """
+
+from importlib import resources as _resources
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement in ``sql/<name>.sql`` that states what a job returns.
+
+    The statements read views named after the tables and serve as
+    independent checks of the Spark jobs.
+    """
+    return _resources.files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
