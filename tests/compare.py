@@ -62,3 +62,8 @@ def assert_same_rows(df, data_dir: str, sql: str, ordered_by: str | None = None)
         idx = cols.index(ordered_by)
         values = [r[idx] for r in got]
         assert values == sorted(values), f"rows not ordered by {ordered_by}"
+
+
+def same_multiset(a, b) -> bool:
+    """Two frames hold the same rows with the same multiplicities."""
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
