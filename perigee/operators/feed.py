@@ -40,12 +40,26 @@ NULLABLE_PARENTS = [
 ]
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread a page input that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON is the costly step, and a small page file can be a single
+    row group, i.e. a single task. Large inputs already come in many splits
+    and are left as they are, so this never adds a shuffle of a big input.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add the parsed body ``doc``, the day key text and the day's object array ``objects``.
 
     ``objects`` is NULL when the page is not a usable 200 response, when the
     day key is absent, or when its value is null; it may be an empty array.
     """
+    pages = spread(pages)
     day = day_text(F.col("feed_date"))
     path = F.concat(F.lit("$.near_earth_objects['"), day, F.lit("']"))
     usable = (F.col("http_status") == 200) & F.col("doc").isNotNull()

@@ -116,7 +116,7 @@ def backfill(
     table_root: str,
     state_root: str,
     at=None,
-    chunk_days: int = 183,
+    chunk_days: int = 366,
     max_chunks: int | None = None,
     min_rows: int = 1,
     strict: bool = True,

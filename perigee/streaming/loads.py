@@ -115,8 +115,13 @@ def load_incremental(
                 stamps.commit(epoch, version)
                 return
         at = _dt.datetime.fromtimestamp(version, _dt.timezone.utc)
-        batch = drop_superseded_days(spark, load_batch(df, at), table_root)
-        append_versions(batch, table_root)
+        # The cleaned micro-batch is read twice (its months, then the append); its size is
+        # bounded by the files per trigger.
+        cleaned = load_batch(df, at).persist()
+        try:
+            append_versions(drop_superseded_days(spark, cleaned, table_root), table_root)
+        finally:
+            cleaned.unpersist()
         stamps.commit(epoch, version)
 
     stream = spark.readStream.schema(RAW).option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_root)
@@ -143,13 +148,17 @@ def maintain_current_table(
     """
 
     def process(df: DataFrame, epoch: int) -> None:
-        best = latest_versions(df)
-        if not path_exists(spark, current_root):
-            append_versions(best, current_root)
-            return
-        staging = f"{checkpoint}/staging/epoch-{epoch}"
-        upsert_current(spark, current_root, best, staging)
-        remove_own_folder(spark, staging)
+        # One row per key of the micro-batch; read for its months and for the merge.
+        best = latest_versions(df).persist()
+        try:
+            if not path_exists(spark, current_root):
+                append_versions(best, current_root)
+                return
+            staging = f"{checkpoint}/staging/epoch-{epoch}"
+            upsert_current(spark, current_root, best, staging)
+            remove_own_folder(spark, staging)
+        finally:
+            best.unpersist()
 
     stream = (
         spark.readStream.schema(VERSIONED).option("maxFilesPerTrigger", max_files_per_trigger).parquet(versions_root)

@@ -34,7 +34,9 @@ def test_version_range_prunes_months(spark, scratch, data_dir):
     plan = _plan(df)
     assert re.search(r"PartitionFilters: \[isnotnull\(approach_month#\d+\), \(approach_month#\d+ >= 202501\), "
                      r"\(approach_month#\d+ <= 202503\)\]", plan), plan
-    assert "PushedFilters: [IsNotNull(close_approach_date), GreaterThanOrEqual(close_approach_date,2025-01-01)" in plan
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
+    assert "GreaterThanOrEqual(close_approach_date,2025-01-01)" in pushed
+    assert "LessThanOrEqual(close_approach_date,2025-03-31)" in pushed
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
