@@ -91,7 +91,7 @@ def ingest_as_stream(
     spark: SparkSession,
     data_dir: str,
     state_root: str | None = None,
-    arrival_files: int = 8,
+    arrival_files: int = 4,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Land feed pages as a stream, day by day as pages arrive; return the landed rows.

@@ -167,6 +167,52 @@ def flatten_objects(exploded: DataFrame) -> DataFrame:
     return valid.select("page_id", "pos", *[cols[c].alias(c) for c in RAW_COLUMNS[:-1]], "feed_date")
 
 
+def records(parsed: DataFrame) -> DataFrame:
+    """One row per page (``pos`` NULL) and one per object under the page's day, in one pass.
+
+    ``reason`` is the page's failure on page rows and the object's on object
+    rows; valid objects also carry their nine raw columns. A marker element is
+    put in front of each day array so a single generator emits both kinds of
+    row without carrying the array into every output row.
+    """
+    marker = F.array(F.parse_json(F.lit("null")))
+    no_objects = F.array().cast("array<variant>")
+    elements = F.concat(marker, F.coalesce(F.col("objects"), no_objects))
+    exploded = parsed.select(
+        "page_id",
+        "feed_date",
+        "day_key",
+        page_reason().alias("page_reason"),
+        F.posexplode(elements).alias("slot", "obj"),
+    )
+    is_page = F.col("slot") == 0
+    reason = F.when(is_page, F.col("page_reason")).otherwise(object_reason(F.col("obj")))
+    cols = flatten_columns(F.col("obj"), F.col("day_key"))
+    valid = ~is_page & reason.isNull()
+    return exploded.select(
+        "page_id",
+        "feed_date",
+        F.when(~is_page, F.col("slot") - 1).cast("int").alias("pos"),
+        reason.alias("reason"),
+        *[F.when(valid, cols[c]).alias(c) for c in RAW_COLUMNS[:-1]],
+    )
+
+
+def status_of_records(recs: DataFrame) -> DataFrame:
+    """Per feed day from ``records``: pages, objects, bad records and ok/empty/failed."""
+    per_day = recs.groupBy("feed_date").agg(
+        F.count(F.when(F.col("pos").isNull(), True)).alias("pages"),
+        F.count("pos").alias("objects"),
+        F.count("reason").alias("bad_records"),
+    )
+    status = (
+        F.when(F.col("bad_records") > 0, F.lit("failed"))
+        .when(F.col("objects") == 0, F.lit("empty"))
+        .otherwise(F.lit("ok"))
+    )
+    return per_day.withColumn("status", status)
+
+
 def cast_raw(flat: DataFrame) -> DataFrame:
     """The fixed raw column order and types, ready to land."""
     return flat.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])

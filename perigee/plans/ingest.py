@@ -14,10 +14,19 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perigee.operators.feed import cast_raw, day_status, explode_objects, flatten_objects, invalid_records, parse_pages
+from perigee.operators.feed import (
+    cast_raw,
+    explode_objects,
+    flatten_objects,
+    invalid_records,
+    parse_pages,
+    records,
+    status_of_records,
+)
 from perigee.sources.raw import filter_days, write_raw_days
 
 log = logging.getLogger(__name__)
@@ -39,6 +48,8 @@ class IngestResult:
     landed: list[_dt.date] = field(default_factory=list)
     empty: list[_dt.date] = field(default_factory=list)
     failed: list[_dt.date] = field(default_factory=list)
+    # (feed_date, pages, objects, bad_records, status) per day of the run.
+    status: list[tuple] = field(default_factory=list)
 
     def raise_for_failures(self) -> None:
         if self.failed:
@@ -54,6 +65,17 @@ def good_day_rows(parsed: DataFrame, days: list[_dt.date]) -> DataFrame:
     return cast_raw(flatten_objects(explode_objects(kept)))
 
 
+def landed_rows(recs: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Raw rows of the listed days, from ``records``: valid objects only, in raw order and types."""
+    spark = recs.sparkSession
+    chosen = spark.createDataFrame([(d,) for d in days], "feed_date date")
+    # The day list is held on the driver, so its size is known and small.
+    kept = recs.where(F.col("pos").isNotNull() & F.col("reason").isNull()).join(
+        F.broadcast(chosen), "feed_date", "left_semi"
+    )
+    return cast_raw(kept)
+
+
 def ingest_days(
     pages: DataFrame,
     raw_root: str,
@@ -69,16 +91,22 @@ def ingest_days(
     ``FailedDaysError`` after the good days are landed.
     """
     parsed = parse_pages(filter_days(pages, "feed_date", start, end))
-    status = day_status(parsed).select("feed_date", "status").collect()
-    result = IngestResult()
-    for row in status:
-        getattr(result, {"ok": "landed", "empty": "empty", "failed": "failed"}[row["status"]]).append(
-            row["feed_date"]
-        )
-    for days in (result.landed, result.empty, result.failed):
-        days.sort()
-    if result.landed:
-        write_raw_days(good_day_rows(parsed, result.landed), raw_root)
+    # Bodies are parsed once: the flattened records feed both the day status and the
+    # landed rows. Spilled to disk when large; a lost block is recomputed from the pages.
+    recs = records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        status = status_of_records(recs).select("feed_date", "pages", "objects", "bad_records", "status").collect()
+        result = IngestResult(status=[tuple(row) for row in status])
+        for row in status:
+            getattr(result, {"ok": "landed", "empty": "empty", "failed": "failed"}[row["status"]]).append(
+                row["feed_date"]
+            )
+        for days in (result.landed, result.empty, result.failed):
+            days.sort()
+        if result.landed:
+            write_raw_days(landed_rows(recs, result.landed), raw_root)
+    finally:
+        recs.unpersist()
     if quarantine_root and result.failed:
         quarantine(parsed, quarantine_root)
     if result.failed:

@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.operators.feed import day_status, parse_pages
 from perigee.plans.ingest import FailedDaysError, ingest_days
 from perigee.schemas import FEED_PAGES
 from perigee.streaming.loads import _start
 
 log = logging.getLogger(__name__)
 
+STATUS_SCHEMA = "epoch long, feed_date date, pages long, objects long, bad_records long, status string"
+
 
 def ingest_stream(
     spark: SparkSession,
@@ -30,8 +31,11 @@ def ingest_stream(
     every batch is first added to a page archive partitioned by feed day, and
     each day it touches is then judged on all its pages so far: a good day is
     (re)landed, replacing only that day, and a day with a broken record is
-    marked failed in the day-status table and not landed. With ``strict`` a
+    marked failed in the day-status log and not landed. With ``strict`` a
     run that ends with failed days raises ``FailedDaysError``.
+
+    The day-status log gets one small file per micro-batch; the latest entry
+    of a day is its status (see ``day_status_log``).
     """
     archive = f"{state_root}/pages"
     status_root = f"{state_root}/day_status"
@@ -42,14 +46,9 @@ def ingest_stream(
         if not days:
             return
         touched = spark.read.schema(FEED_PAGES).parquet(archive).where(F.col("feed_date").isin(days))
-        ingest_days(touched, raw_root, strict=False)
-        (
-            day_status(parse_pages(touched))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
-            .parquet(status_root)
-        )
+        result = ingest_days(touched, raw_root, strict=False)
+        rows = [(epoch, *row) for row in result.status]
+        spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("append").parquet(status_root)
 
     stream = spark.readStream.schema(FEED_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pages_root)
     query = _start(stream, process, f"{state_root}/checkpoint", trigger)
@@ -63,7 +62,16 @@ def ingest_stream(
     return query
 
 
+def day_status_log(spark: SparkSession, state_root: str) -> DataFrame:
+    """The latest status of every feed day the ingest stream has seen."""
+    log_rows = spark.read.schema(STATUS_SCHEMA).parquet(f"{state_root}/day_status")
+    latest = log_rows.groupBy("feed_date").agg(
+        F.max(F.struct("epoch", "pages", "objects", "bad_records", "status")).alias("s")
+    )
+    return latest.select("feed_date", "s.pages", "s.objects", "s.bad_records", "s.status")
+
+
 def failed_days(spark: SparkSession, state_root: str):
     """Feed days the ingest stream has marked failed so far."""
-    status = spark.read.parquet(f"{state_root}/day_status")
+    status = day_status_log(spark, state_root)
     return sorted(r["feed_date"] for r in status.where(F.col("status") == "failed").select("feed_date").collect())

@@ -182,3 +182,19 @@ def test_reingest_replaces_only_its_day(spark, scratch):
     ingest_days(_pages(spark, [_page(6, "{}", day=other)]), root)
     counts = {r.feed_date: r["count"] for r in read_raw_days(spark, root).groupBy("feed_date").count().collect()}
     assert counts == {DAY: 1, other: 1}
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_single_pass_records_agree_with_operators(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    parsed = feed.parse_pages(feed_pages(spark, path))
+    recs = feed.records(parsed)
+    from tests.compare import same_multiset
+
+    assert same_multiset(feed.status_of_records(recs), feed.day_status(parsed).select(
+        "feed_date", "pages", "objects", "bad_records", "status"))
+    flat = feed.flatten_objects(feed.explode_objects(parsed))
+    valid = recs.where("pos is not null and reason is null").select(*flat.columns)
+    assert same_multiset(valid, flat)
+    bad = recs.where("reason is not null").select("page_id", "pos", "feed_date", "reason")
+    assert same_multiset(bad, feed.invalid_records(parsed))

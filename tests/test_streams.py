@@ -52,3 +52,20 @@ def test_running_counts_equal_batch_counts(spark, scratch):
     running_counts_by_day(spark, source, out, ck, max_files_per_trigger=5)
     got = spark.read.parquet(out)
     assert same_multiset(got, count_by_day(approach_versions(spark, SMALL)))
+
+
+def test_stream_ingest_lands_what_batch_ingest_lands(spark, scratch):
+    from perigee.plans.ingest import ingest_days
+    from perigee.sources.raw import read_raw_days
+    from perigee.sources.tables import feed_pages
+    from perigee.streaming.ingest import day_status_log, ingest_stream
+
+    pages = feed_pages(spark, SMALL)
+    arrivals = f"{scratch}/arrivals"
+    pages.repartitionByRange(4, "fetched_at", "page_id").write.parquet(arrivals)
+    ingest_stream(spark, arrivals, f"{scratch}/raw", f"{scratch}/state", max_files_per_trigger=1)
+    ingest_days(pages, f"{scratch}/batch", strict=False)
+    streamed, batch = read_raw_days(spark, f"{scratch}/raw"), read_raw_days(spark, f"{scratch}/batch")
+    # A day that turned bad only in a later micro-batch keeps its earlier landing.
+    failed = [r.feed_date for r in day_status_log(spark, f"{scratch}/state").where("status = 'failed'").collect()]
+    assert same_multiset(streamed.where(~F.col("feed_date").isin(failed)), batch)
