@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -26,10 +27,19 @@ FETCHED_SCHEMA = "feed_date date, fetched_at timestamp, http_status int, body st
 Transport = Callable[[str], tuple[int | None, str, str | None]]
 
 
-def http_transport(url: str, api_key: str, timeout: float = 30.0) -> Transport:
-    """GET ``url?start_date=day&end_date=day&api_key=...``, returning (status, body, error)."""
+RETRYABLE = {429, 500, 502, 503, 504}
 
-    def fetch(day: str):
+
+def http_transport(
+    url: str, api_key: str, timeout: float = 30.0, retries: int = 3, retry_delay: float = 300.0
+) -> Transport:
+    """GET ``url?start_date=day&end_date=day&api_key=...``, returning (status, body, error).
+
+    Rate limits, server errors, timeouts and connection errors are retried up
+    to ``retries`` times, ``retry_delay`` seconds apart; the last answer is kept.
+    """
+
+    def once(day: str):
         query = urllib.parse.urlencode({"start_date": day, "end_date": day, "api_key": api_key})
         try:
             with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
@@ -39,9 +49,24 @@ def http_transport(url: str, api_key: str, timeout: float = 30.0) -> Transport:
         except (TimeoutError, urllib.error.URLError, OSError) as exc:
             return None, "", f"{type(exc).__name__}: {exc}"
 
+    def fetch(day: str):
+        return with_retries(once, day, retries, retry_delay)
+
     return fetch
 
 
+def with_retries(call: Transport, day: str, retries: int, delay: float, sleep=time.sleep):
+    """Call ``call(day)`` until it answers with a non-retryable status or retries run out."""
+    answer = call(day)
+    for _ in range(retries):
+        status = answer[0]
+        if status is not None and status not in RETRYABLE:
+            break
+        sleep(delay)
+        answer = call(day)
+    return answer
+
+
 def archive_transport(folder: str) -> Transport:
     """Replay saved responses: ``folder/day=yyyy-MM-dd/*`` holds the body of that day.
 

@@ -35,3 +35,55 @@ def test_fetch_calls_transport_once_per_day_and_keeps_failures(spark):
     assert sorted(got) == [1, 2, 3, 4]
     assert got[2].http_status == 503 and got[3].http_status is None and got[3].error.startswith("Timeout")
     assert got[1].http_status == 200 and json.loads(got[1].body) == {"near_earth_objects": {"2026-05-01": []}}
+
+
+def test_retries_stop_at_a_final_answer():
+    from perigee.sources.feed_http import with_retries
+
+    answers = iter([(503, "", "HTTP 503"), (None, "", "TimeoutError"), (200, "{}", None), (200, "late", None)])
+    calls, sleeps = [], []
+
+    def call(day):
+        calls.append(day)
+        return next(answers)
+
+    assert with_retries(call, "2026-05-19", 3, 5.0, sleep=sleeps.append) == (200, "{}", None)
+    assert len(calls) == 3 and sleeps == [5.0, 5.0]
+    gave_up = with_retries(lambda d: (429, "", "HTTP 429"), "d", 2, 1.0, sleep=lambda s: None)
+    assert gave_up[0] == 429
+
+
+def test_day_file_layout_round_trip(spark, scratch, data_dir):
+    from perigee.functions.dates import day_path
+    from perigee.sources.raw import day_file, read_day_files
+    from perigee.sources.tables import raw_approaches
+
+    raw = raw_approaches(spark, data_dir).where("feed_date between '2025-01-01' and '2025-01-10'")
+    root = f"{scratch}/layout"
+    for row in raw.select("feed_date").distinct().collect():
+        raw.where(F.col("feed_date") == row.feed_date).drop("feed_date").coalesce(1).write.parquet(
+            f"{scratch}/tmp-{row.feed_date}")
+        import glob
+        import os
+        import shutil
+
+        part = glob.glob(f"{scratch}/tmp-{row.feed_date}/part-*.parquet")[0]
+        target = day_file(root, row.feed_date)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        shutil.copy(part, target)
+    got = read_day_files(spark, root, "2024-12-30", "2025-01-12")
+    assert same_multiset(got, raw)
+    path = spark.range(1).select(day_path(F.lit(dt.date(2025, 3, 4)), root).alias("p")).first().p
+    assert path == day_file(root, "2025-03-04")
+
+
+def test_load_counts_appended_rows(spark, scratch, data_dir):
+    from perigee.plans.load import load_days
+    from perigee.sources.raw import write_raw_days
+    from perigee.sources.tables import raw_approaches
+    from perigee.sources.versions import read_versions
+
+    write_raw_days(raw_approaches(spark, data_dir), f"{scratch}/raw")
+    result = load_days(spark, f"{scratch}/raw", f"{scratch}/t", "2025-01-01", "2025-01-31",
+                       at="2027-01-10 05:00:00", strict=False)
+    assert result.rows_appended == read_versions(spark, f"{scratch}/t").count() > 0
