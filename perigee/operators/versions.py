@@ -56,7 +56,12 @@ def keys_changed_since(df: DataFrame, moment) -> DataFrame:
 
 
 def version_ties(df: DataFrame) -> DataFrame:
-    """Keys whose highest ``_version`` is carried by two or more distinct rows."""
+    """Keys whose highest ``_version`` is carried by two or more distinct rows.
+
+    Three combining aggregations rather than one shuffle by key: grouping by
+    the whole row first spreads a hot key's rows over tasks by their values,
+    so no task ever holds all versions of one key.
+    """
     distinct_rows = df.dropDuplicates()
     per_version = distinct_rows.groupBy(*KEY, "_version").agg(F.count(F.lit(1)).alias("variants"))
     top = per_version.groupBy(*KEY).agg(F.max(F.struct("_version", "variants")).alias("top"))

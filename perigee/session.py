@@ -31,6 +31,11 @@ def build_session(app_name: str = "perigee", master: str | None = None, **conf)
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Stream state (e.g. the distinct keys behind running counts) grows with the
+        # data; RocksDB keeps it off the JVM heap and spills to local disk.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for key, value in defaults.items():
