@@ -12,7 +12,7 @@ from perigee.fs import path_exists, remove_own_folder
 from perigee.operators.batch import load_batch
 from perigee.operators.versions import latest_versions
 from perigee.plans.maintenance import upsert_current
-from perigee.schemas import KEY, RAW, VERSIONED
+from perigee.schemas import KEY, PAYLOAD, RAW, VERSIONED
 from perigee.sources.versions import append_versions, read_versions
 
 log = logging.getLogger(__name__)
@@ -65,26 +65,29 @@ class BatchStamps:
 
 
 def drop_superseded_days(spark: SparkSession, batch: DataFrame, table_root: str) -> DataFrame:
-    """Drop batch rows whose key is already stored from a later feed day.
+    """Drop batch rows that a row already stored for the same key outranks.
 
-    Raw days can arrive out of order; without this an older day arriving late
-    would win by its newer stamp. Only the months the batch touches are read.
+    Within one load the later feed day wins, then the greater payload. Raw
+    files can arrive out of day order, and one day can span several files in
+    different micro-batches; without this a row arriving late would win by its
+    newer stamp alone. Only the months the batch touches are read, reduced to
+    one best row per key before the join.
     """
     if not path_exists(spark, table_root):
         return batch
     months = [r["approach_month"] for r in batch.select("approach_month").distinct().collect()]
     if not months:
         return batch
+    order = ["feed_date", *PAYLOAD]
     stored = (
         read_versions(spark, table_root)
         .where(F.col("approach_month").isin(months))
         .groupBy(*KEY)
-        .agg(F.max("feed_date").alias("_stored_feed_date"))
+        .agg(F.max(F.struct(*order)).alias("_stored"))
     )
-    kept = batch.join(stored, KEY, "left").where(
-        F.col("_stored_feed_date").isNull() | (F.col("_stored_feed_date") <= F.col("feed_date"))
-    )
-    return kept.drop("_stored_feed_date")
+    mine = F.struct(*[F.col(c) for c in order])
+    kept = batch.join(stored, KEY, "left").where(F.col("_stored").isNull() | (mine > F.col("_stored")))
+    return kept.drop("_stored")
 
 
 def load_incremental(

@@ -69,3 +69,16 @@ def test_stream_ingest_lands_what_batch_ingest_lands(spark, scratch):
     # A day that turned bad only in a later micro-batch keeps its earlier landing.
     failed = [r.feed_date for r in day_status_log(spark, f"{scratch}/state").where("status = 'failed'").collect()]
     assert same_multiset(streamed.where(~F.col("feed_date").isin(failed)), batch)
+
+
+def test_incremental_load_with_days_split_over_files(spark, scratch):
+    raw = raw_approaches(spark, SMALL)
+    raw_root, table, ck = f"{scratch}/raw", f"{scratch}/t", f"{scratch}/ck"
+    # Several files per day, so one day's rows reach different micro-batches.
+    raw.repartition(7).write.option("maxRecordsPerFile", 2).partitionBy("feed_date").parquet(raw_root)
+    load_incremental(spark, raw_root, table, ck, max_files_per_trigger=40)
+    stored = read_versions(spark, table)
+    assert stored.select("_version").distinct().count() > 3
+    current = latest_versions(stored).select(*PAYLOAD_AND_DAY)
+    expected = load_batch(raw, "2027-01-10 05:00:00").select(*PAYLOAD_AND_DAY)
+    assert same_multiset(current, expected)
