@@ -61,6 +61,16 @@ def first_approach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.first_approaches(feed.explode_objects(_parsed(spark, data_dir)))
 
 
+def element_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose declared element count differs from the objects they carry."""
+    return feed.element_count_mismatches(_parsed(spark, data_dir))
+
+
+def invalid_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken records and their pages per feed day and reason."""
+    return feed.invalid_by_reason(_parsed(spark, data_dir)).select("feed_date", "reason", "records", "pages")
+
+
 def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed days with pages fetched two or more days after the day."""
     return feed.late_pages(feed_pages(spark, data_dir)).select(

@@ -69,6 +69,11 @@ def object_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.object_summary(_current(spark, data_dir))
 
 
+def hazardous_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current hazardous approaches per month and diameter class, with the closest miss."""
+    return reports.hazardous_by_size(_current(spark, data_dir))
+
+
 def approaches_per_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current approaches per month and orbiting body."""
     return reports.count_by_orbiting_body(_current(spark, data_dir))

@@ -271,6 +271,33 @@ def page_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def element_count_mismatches(parsed: DataFrame) -> DataFrame:
+    """Pages whose declared ``element_count`` differs from the objects under all their date keys.
+
+    A mismatch points at a truncated, re-paged or hand-edited response.
+    Counted inside each page row; pages without a count or an object map are
+    not judged.
+    """
+    neo = F.try_variant_get("doc", "$.near_earth_objects", "map<string,variant>")
+    sizes = F.transform(
+        F.map_values(neo), lambda v: F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0))
+    )
+    carried = F.aggregate(sizes, F.lit(0).cast("long"), lambda acc, n: acc + n)
+    declared = F.try_variant_get("doc", "$.element_count", "bigint")
+    judged = parsed.where((F.col("http_status") == 200) & neo.isNotNull() & declared.isNotNull())
+    return (
+        judged.select("page_id", "feed_date", declared.alias("element_count"), carried.alias("carried_objects"))
+        .where(F.col("element_count") != F.col("carried_objects"))
+    )
+
+
+def invalid_by_reason(parsed: DataFrame) -> DataFrame:
+    """Per feed day and reason: broken records and the pages they came from."""
+    return invalid_records(parsed).groupBy("feed_date", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("page_id").alias("pages")
+    )
+
+
 def day_status(parsed: DataFrame) -> DataFrame:
     """Per feed day: pages, objects under the day's key, bad records and ok/empty/failed."""
     counted = with_page_counts(parsed)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perigee.functions.dates import as_date
@@ -83,6 +83,32 @@ def count_by_day(versions: DataFrame, start=None, end=None) -> DataFrame:
     return per_key.groupBy("close_approach_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+# Upper bounds (km, exclusive) of the estimated maximum diameter classes, smallest first;
+# 0.14 km is the size from which an object can count as potentially hazardous.
+SIZE_CLASSES = [("under_140m", 0.14), ("140m_to_1km", 1.0), ("over_1km", None)]
+
+
+def size_class(diameter: Column) -> Column:
+    """The size class of an estimated maximum diameter in km."""
+    expr = None
+    for label, bound in SIZE_CLASSES:
+        if bound is None:
+            expr = expr.otherwise(F.lit(label))
+        elif expr is None:
+            expr = F.when(diameter < bound, F.lit(label))
+        else:
+            expr = expr.when(diameter < bound, F.lit(label))
+    return expr
+
+
+def hazardous_by_size(current: DataFrame) -> DataFrame:
+    """Per month and size class: current hazardous approaches and the closest of them."""
+    hazardous = current.where(F.col("is_potentially_hazardous") == 1)
+    return hazardous.groupBy("approach_month", size_class(F.col("diameter_max_km")).alias("size_class")).agg(
+        F.count(F.lit(1)).alias("approaches"), F.min("miss_distance_km").alias("closest_miss_km")
+    )
+
+
 def count_by_month(current: DataFrame) -> DataFrame:
     """Per month partition: current approaches, current hazardous approaches, distinct objects."""
     return current.groupBy("approach_month").agg(

@@ -198,3 +198,32 @@ def test_single_pass_records_agree_with_operators(spark, request, folder):
     assert same_multiset(valid, flat)
     bad = recs.where("reason is not null").select("page_id", "pos", "feed_date", "reason")
     assert same_multiset(bad, feed.invalid_records(parsed))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_element_count_mismatches_and_reasons_match_model(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    pages = feed_pages(spark, path)
+    expected = set()
+    for r in pages.collect():
+        doc = feed_model.parse(r.body)
+        if r.http_status != 200 or not isinstance(doc, dict):
+            continue
+        neo, declared = doc.get("near_earth_objects"), doc.get("element_count")
+        if not isinstance(neo, dict) or declared is None:
+            continue
+        carried = sum(len(v) if isinstance(v, list) else 0 for v in neo.values())
+        if carried != declared:
+            expected.add((r.page_id, declared, carried))
+    got = {(r.page_id, r.element_count, r.carried_objects) for r in feed_jobs.element_count_mismatches(spark, path).collect()}
+    assert got == expected
+
+    rows = [(r.page_id, r.feed_date, r.http_status, r.body) for r in pages.collect()]
+    invalid, _, _ = feed_model.model(rows)
+    counts = {}
+    for page_id, _pos, day, reason in invalid:
+        entry = counts.setdefault((day, reason), [0, set()])
+        entry[0] += 1
+        entry[1].add(page_id)
+    got = {(r.feed_date, r.reason): (r.records, r.pages) for r in feed_jobs.invalid_by_reason(spark, path).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}
