@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from perigee.operators import audits, batch
 from perigee.schemas import RAW_COLUMNS, VERSIONED_COLUMNS

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions.dates import day_start_seconds, day_text, hours_since_day_start
-from perigee.functions.json import coerce_number, json_field, json_is_null, json_present
+from perigee.functions.json import coerce_number, json_is_null, json_present
 from perigee.schemas import RAW_COLUMNS, RAW
 
 FIRST = "$.close_approach_data[0]"

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from perigee.operators.feed import (
     cast_raw,
-    explode_objects,
-    flatten_objects,
     invalid_records,
     parse_pages,
     records,
@@ -56,15 +54,6 @@ class IngestResult:
             raise FailedDaysError(self.failed)
 
 
-def good_day_rows(parsed: DataFrame, days: list[_dt.date]) -> DataFrame:
-    """Raw rows of the listed days, from already parsed pages."""
-    spark = parsed.sparkSession
-    chosen = spark.createDataFrame([(d,) for d in days], "feed_date date")
-    # The day list is held on the driver, so its size is known and small.
-    kept = parsed.join(F.broadcast(chosen), "feed_date", "left_semi")
-    return cast_raw(flatten_objects(explode_objects(kept)))
-
-
 def landed_rows(recs: DataFrame, days: list[_dt.date]) -> DataFrame:
     """Raw rows of the listed days, from ``records``: valid objects only, in raw order and types."""
     spark = recs.sparkSession
