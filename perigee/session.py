@@ -31,6 +31,9 @@ def build_session(app_name: str = "perigee", master: str | None = None, **conf)
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # A feed body that repeats an object key keeps the last value, as common JSON
+        # readers do, instead of counting as unparsable.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # Stream state (e.g. the distinct keys behind running counts) grows with the
         # data; RocksDB keeps it off the JVM heap and spills to local disk.
         "spark.sql.streaming.stateStore.providerClass": (

@@ -227,3 +227,16 @@ def test_element_count_mismatches_and_reasons_match_model(spark, request, folder
         entry[1].add(page_id)
     got = {(r.feed_date, r.reason): (r.records, r.pages) for r in feed_jobs.invalid_by_reason(spark, path).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}
+
+
+def test_repeated_keys_keep_the_last_value_when_allowed(spark):
+    # Made-up page whose object repeats the "name" key.
+    body = '{"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "first", "name": "second"}]}}'
+    pages = _pages(spark, [_page(1, body)])
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        rows = feed.flatten_objects(feed.explode_objects(feed.parse_pages(pages))).collect()
+        assert [r.name for r in rows] == ["second"]
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert [r.reason for r in feed.invalid_records(feed.parse_pages(pages)).collect()] == ["unparsable_body"]
