@@ -19,10 +19,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perigee.fs import path_exists
 from perigee.functions.dates import as_date
-from perigee.operators.quality import failed_checks
+from perigee.operators.quality import day_range, failed_checks
 from perigee.plans.ingest import FailedDaysError, ingest_days
 from perigee.plans.load import check_loaded_days, load_days, version_of
+from perigee.schemas import FEED_PAGES
+from perigee.sources.feed_http import fetch_feed_days
 from perigee.sources.versions import read_versions
 
 log = logging.getLogger(__name__)
@@ -186,3 +189,44 @@ def backfill(
         if strict:
             raise FailedDaysError(outcome.failed, "backfill")
     return outcome
+
+
+def backfill_from_feed(
+    spark: SparkSession,
+    transport,
+    start,
+    end,
+    raw_root: str,
+    table_root: str,
+    state_root: str,
+    at=None,
+    parallelism: int | None = None,
+    **options,
+) -> BackfillResult:
+    """Fetch, ingest and load every day of a range: the whole daily chain in one job.
+
+    Days are fetched in parallel through ``transport`` (see
+    ``perigee.sources.feed_http``), and each response is archived as a page
+    under ``state_root/pages`` before anything is landed, so a restarted run
+    fetches only the days it has no page for. The archived pages then go
+    through ``backfill`` with the remaining ``options``. A day that failed
+    stays failed for this state folder; retry it with ``ingest_days`` and
+    ``load_days`` once the feed answers again.
+    """
+    archive = f"{state_root}/pages"
+    days = day_range(spark, start, end, "feed_date")
+    if path_exists(spark, archive):
+        have = spark.read.schema(FEED_PAGES).parquet(archive).select("feed_date").distinct()
+        days = days.join(have, "feed_date", "left_anti")
+    fetched = fetch_feed_days(days, transport, parallelism)
+    page_id = F.xxhash64(F.col("feed_date"), F.col("fetched_at"))
+    pages = fetched.select(
+        page_id.alias("page_id"),
+        "feed_date",
+        "fetched_at",
+        "http_status",
+        F.coalesce(F.col("body"), F.lit("")).alias("body"),
+    )
+    pages.write.mode("append").partitionBy("feed_date").parquet(archive)
+    archived = spark.read.schema(FEED_PAGES).parquet(archive).select(*FEED_PAGES.fieldNames())
+    return backfill(spark, archived, start, end, raw_root, table_root, state_root, at=at, **options)

@@ -80,3 +80,31 @@ def test_resumed_backfill_lands_and_loads_each_day_once(spark, scratch):
     assert same_multiset(latest_versions(stored), latest_versions(read_versions(spark, f"{once}/t")))
     assert same_multiset(read_raw_days(spark, f"{work}/raw"), read_raw_days(spark, f"{once}/raw"))
     assert read_ledger(spark, f"{work}/state")
+
+
+def test_backfill_from_feed_fetches_each_day_once(spark, scratch):
+    import json
+
+    from perigee.plans.backfill import backfill_from_feed
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def transport(day):
+        # Made-up feed: one object per day, and one day answering with a server error.
+        calls.add(1)
+        if day == "2026-05-03":
+            return 503, '{"error": "unavailable"}', "HTTP 503"
+        obj = {"id": "42", "name": "Made-up", "close_approach_data": [{"close_approach_date": day}]}
+        return 200, json.dumps({"element_count": 1, "near_earth_objects": {day: [obj]}}), None
+
+    args = (spark, transport, "2026-05-01", "2026-05-05", f"{scratch}/raw", f"{scratch}/t", f"{scratch}/state")
+    with pytest.raises(FailedDaysError) as err:
+        backfill_from_feed(*args, at="2027-01-10 05:00:00", parallelism=2)
+    assert [d.isoformat() for d in err.value.days] == ["2026-05-03"]
+    assert calls.value == 5
+    current = latest_versions(read_versions(spark, f"{scratch}/t"))
+    assert sorted(r.close_approach_date.isoformat() for r in current.collect()) == [
+        "2026-05-01", "2026-05-02", "2026-05-04", "2026-05-05"]
+    with pytest.raises(FailedDaysError):
+        backfill_from_feed(*args, at="2027-01-10 05:00:00", parallelism=2)
+    assert calls.value == 5
