@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.operators import feed
-from perigee.plans.ingest import ingest_days, quarantine
+from perigee.plans.ingest import ingest_days, quarantine, read_quarantine
 from perigee.fs import path_exists
 from perigee.schemas import RAW, RAW_COLUMNS
 from perigee.session import work_folder
@@ -39,11 +39,12 @@ def cast_day_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_objects(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
-    """Broken pages and objects with one reason each; also written with their body to a quarantine."""
-    parsed = _parsed(spark, data_dir)
+    """Broken pages and objects with one reason each, written to a quarantine with their page bodies."""
     root = quarantine_root or work_folder(spark, "quarantine") + "/invalid"
-    quarantine(parsed, root)
-    return feed.invalid_records(parsed).select("page_id", "pos", "feed_date", "reason")
+    quarantine(_parsed(spark, data_dir), root)
+    if not path_exists(spark, f"{root}/records"):
+        return spark.createDataFrame([], "page_id long, pos int, feed_date date, reason string")
+    return read_quarantine(spark, root)
 
 
 def day_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,11 +106,34 @@ def ingest_days(
 
 
 def quarantine(parsed: DataFrame, root: str) -> None:
-    """Write broken pages and objects, with reason and page body, partitioned by feed day."""
-    (
-        invalid_records(parsed, with_body=True)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_date")
-        .parquet(root)
-    )
+    """Write broken pages and objects for inspection.
+
+    ``root/records`` holds one row per broken record (page, position, feed
+    day, reason), partitioned by feed day; ``root/pages`` holds the body of
+    every page with a broken record, once per page. The records are
+    persisted while written, so bodies are parsed once.
+    """
+    bad = invalid_records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            bad.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("feed_date")
+            .parquet(f"{root}/records")
+        )
+        pages = parsed.select("page_id", "feed_date", "body")
+        (
+            pages.join(bad.select("page_id").distinct(), "page_id", "left_semi")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("feed_date")
+            .parquet(f"{root}/pages")
+        )
+    finally:
+        bad.unpersist()
+
+
+def read_quarantine(spark, root: str) -> DataFrame:
+    """The quarantined records of ``quarantine``: page, position, feed day and reason."""
+    schema = "page_id long, pos int, reason string, feed_date date"
+    return spark.read.schema(schema).parquet(f"{root}/records").select("page_id", "pos", "feed_date", "reason")

@@ -240,3 +240,17 @@ def test_repeated_keys_keep_the_last_value_when_allowed(spark):
     finally:
         spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     assert [r.reason for r in feed.invalid_records(feed.parse_pages(pages)).collect()] == ["unparsable_body"]
+
+
+def test_quarantine_keeps_each_body_once(spark, data_dir, scratch):
+    from perigee.plans.ingest import quarantine, read_quarantine
+
+    parsed = feed.parse_pages(feed_pages(spark, data_dir))
+    root = f"{scratch}/q"
+    quarantine(parsed, root)
+    from tests.compare import same_multiset
+
+    assert same_multiset(read_quarantine(spark, root), feed.invalid_records(parsed))
+    bodies = spark.read.parquet(f"{root}/pages")
+    assert bodies.count() == bodies.select("page_id").distinct().count()
+    assert {r.page_id for r in bodies.collect()} == {r.page_id for r in read_quarantine(spark, root).collect()}
