@@ -34,27 +34,37 @@ class BatchStamps:
     Each batch gets a stamp later than every earlier one, even when two
     batches run within one second. A batch that is re-run after a failure
     reuses its stamp, and is skipped when its rows already reached the table.
+    The log is read once per run and then kept on the driver (one row per
+    batch).
     """
 
+    NEW, PENDING, COMMITTED = "new", "pending", "committed"
+
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
         self.path = f"{checkpoint}/stamps"
-
-    def _rows(self):
-        if not path_exists(self.spark, self.path):
-            return []
-        return self.spark.read.schema(STAMP_SCHEMA).parquet(self.path).collect()
-
-    def stamp_for(self, epoch: int) -> tuple[int, bool]:
-        rows = self._rows()
-        mine = [r for r in rows if r["epoch"] == epoch]
-        if mine:
-            return mine[0]["version"], any(r["committed"] for r in mine)
-        last = max((r["version"] for r in rows), default=0)
+        self._log: dict[int, tuple[int, bool]] | None = None
+
+    def _entries(self) -> dict[int, tuple[int, bool]]:
+        if self._log is None:
+            self._log = {}
+            if path_exists(self.spark, self.path):
+                for r in self.spark.read.schema(STAMP_SCHEMA).parquet(self.path).collect():
+                    version, committed = self._log.get(r["epoch"], (r["version"], False))
+                    self._log[r["epoch"]] = (version, committed or r["committed"])
+        return self._log
+
+    def stamp_for(self, epoch: int) -> tuple[int, str]:
+        """The batch's stamp and whether it is new, pending from a failed run, or committed."""
+        entries = self._entries()
+        if epoch in entries:
+            version, committed = entries[epoch]
+            return version, self.COMMITTED if committed else self.PENDING
+        last = max((v for v, _ in entries.values()), default=0)
         now = int(_dt.datetime.now(_dt.timezone.utc).timestamp())
         version = max(now, last + 1)
         self._write(epoch, version, False)
-        return version, False
+        return version, self.NEW
 
     def commit(self, epoch: int, version: int) -> None:
         self._write(epoch, version, True)
@@ -62,6 +72,7 @@ class BatchStamps:
     def _write(self, epoch: int, version: int, committed: bool) -> None:
         rows = [(epoch, version, committed)]
         self.spark.createDataFrame(rows, STAMP_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self._entries()[epoch] = (version, committed)
 
 
 def drop_superseded_days(spark: SparkSession, batch: DataFrame, table_root: str) -> DataFrame:
@@ -109,10 +120,11 @@ def load_incremental(
     stamps = BatchStamps(spark, checkpoint)
 
     def process(df: DataFrame, epoch: int) -> None:
-        version, committed = stamps.stamp_for(epoch)
-        if committed:
+        version, state = stamps.stamp_for(epoch)
+        if state == BatchStamps.COMMITTED:
             return
-        if path_exists(spark, table_root):
+        if state == BatchStamps.PENDING and path_exists(spark, table_root):
+            # A run stopped after this batch was stamped: its rows may already be stored.
             present = read_versions(spark, table_root).where(F.col("_version") == version).limit(1).count()
             if present:
                 stamps.commit(epoch, version)

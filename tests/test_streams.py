@@ -82,3 +82,17 @@ def test_incremental_load_with_days_split_over_files(spark, scratch):
     current = latest_versions(stored).select(*PAYLOAD_AND_DAY)
     expected = load_batch(raw, "2027-01-10 05:00:00").select(*PAYLOAD_AND_DAY)
     assert same_multiset(current, expected)
+
+
+def test_batch_stamps_increase_and_replay(spark, scratch):
+    from perigee.streaming.loads import BatchStamps
+
+    stamps = BatchStamps(spark, f"{scratch}/ck")
+    v0, s0 = stamps.stamp_for(0)
+    v1, s1 = stamps.stamp_for(1)
+    assert (s0, s1) == ("new", "new") and v1 > v0
+    stamps.commit(0, v0)
+    again = BatchStamps(spark, f"{scratch}/ck")
+    assert again.stamp_for(0) == (v0, "committed")
+    assert again.stamp_for(1) == (v1, "pending")
+    assert again.stamp_for(2)[0] > v1
