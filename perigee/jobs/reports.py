@@ -146,9 +146,25 @@ def pending(spark: SparkSession, data_dir: str, start="2023-12-01", end="2027-01
     return quality.pending_days(spark, raw_approaches(spark, data_dir), approach_versions(spark, data_dir), start, end)
 
 
-def verify_days(spark: SparkSession, data_dir: str, start="2024-01-01", end="2027-01-31", min_rows: int = 1) -> DataFrame:
-    """Per day: current rows on that date against the minimum; failing days are logged."""
+def verify_days(
+    spark: SparkSession,
+    data_dir: str,
+    start="2024-01-01",
+    end="2027-01-31",
+    min_rows: int = 1,
+    strict: bool = False,
+    table_name: str = "approach_versions",
+) -> DataFrame:
+    """Per day: current rows on that date against the minimum.
+
+    With ``strict`` the report is computed once, and the job then raises
+    ``VerificationError`` naming the table, day, count and minimum of every
+    day that did not pass.
+    """
     report = quality.verify_min_rows(spark, _versions(spark, data_dir, start, end), start, end, min_rows)
+    if strict:
+        report = report.persist()
+        quality.assert_min_rows(report, table_name)
     return report
 
 

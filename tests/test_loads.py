@@ -108,3 +108,15 @@ def test_backfill_from_feed_fetches_each_day_once(spark, scratch):
     with pytest.raises(FailedDaysError):
         backfill_from_feed(*args, at="2027-01-10 05:00:00", parallelism=2)
     assert calls.value == 5
+
+
+def test_verification_job_fails_naming_days(spark, data_dir):
+    from perigee.jobs.reports import verify_days
+
+    with pytest.raises(VerificationError) as err:
+        verify_days(spark, data_dir, "2027-01-20", "2027-01-22", strict=True, table_name="asteroids")
+    message = str(err.value)
+    for day in ("2027-01-20", "2027-01-21", "2027-01-22"):
+        assert f"asteroids: {day} holds 0 current rows, fewer than the minimum 1" in message
+    report = verify_days(spark, data_dir, "2026-05-19", "2026-05-19", min_rows=1, strict=True)
+    assert [r.passed for r in report.collect()] == [True]
