@@ -39,9 +39,9 @@ def test_load_check_names_table_day_count_and_minimum(spark, scratch):
     raw_root = f"{scratch}/raw"
     write_raw_days(spark.createDataFrame(rows, RAW), raw_root)
     with pytest.raises(VerificationError) as err:
-        load_days(spark, raw_root, f"{scratch}/t", at="2027-01-10 05:00:00", table_name="nasa_rows")
+        load_days(spark, raw_root, f"{scratch}/t", at="2027-01-10 05:00:00", table_name="asteroid_rows")
     message = str(err.value)
-    assert "nasa_rows" in message and "2026-05-19" in message and "0 current rows" in message and "minimum 1" in message
+    assert "asteroid_rows" in message and "2026-05-19" in message and "0 current rows" in message and "minimum 1" in message
 
 
 def test_backfill_equals_daily_loads_in_date_order(spark, scratch):
