@@ -90,7 +90,7 @@ def object_reason(obj: Column) -> Column:
     a diameter, speed or distance that is present but null or not numeric.
     """
     approaches = F.try_variant_get(obj, "$.close_approach_data", "array<variant>")
-    no_approach = json_is_null(obj, "$.close_approach_data") | (F.coalesce(F.size(approaches), F.lit(-1)) == 0)
+    no_approach = json_is_null(obj, "$.close_approach_data") | (F.coalesce(F.array_size(approaches), F.lit(-1)) == 0)
     null_parent = F.lit(False)
     for path in NULLABLE_PARENTS:
         null_parent = null_parent | json_is_null(obj, path)
@@ -114,8 +114,8 @@ def with_page_counts(parsed: DataFrame) -> DataFrame:
     does. Counted inside the page row with a higher-order filter, so no object
     is exploded or shuffled.
     """
-    bad_objects = F.size(F.filter(F.col("objects"), lambda o: object_reason(o).isNotNull()))
-    return parsed.withColumn("n_objects", F.coalesce(F.size("objects"), F.lit(0))).withColumn(
+    bad_objects = F.array_size(F.filter(F.col("objects"), lambda o: object_reason(o).isNotNull()))
+    return parsed.withColumn("n_objects", F.coalesce(F.array_size("objects"), F.lit(0))).withColumn(
         "n_bad",
         F.when(page_reason().isNotNull(), F.lit(1)).otherwise(F.coalesce(bad_objects, F.lit(0))),
     )
@@ -246,7 +246,7 @@ def first_approaches(exploded: DataFrame) -> DataFrame:
     return exploded.select(
         "page_id",
         "pos",
-        F.size(F.try_variant_get("obj", "$.close_approach_data", "array<variant>")).cast("int").alias("n_approaches"),
+        F.array_size(F.try_variant_get("obj", "$.close_approach_data", "array<variant>")).cast("int").alias("n_approaches"),
         first_date.alias("first_date"),
         F.coalesce(first_date != F.col("day_key"), F.lit(False)).alias("other_day"),
     )
@@ -264,8 +264,8 @@ def page_summary(parsed: DataFrame) -> DataFrame:
         "http_status",
         F.col("doc").isNotNull().alias("is_json"),
         F.try_variant_get("doc", "$.element_count", "bigint").alias("element_count"),
-        F.when(neo.isNotNull(), F.coalesce(F.size(day_array), F.lit(0))).cast("int").alias("day_objects"),
-        F.when(neo.isNotNull(), F.size(F.map_keys(neo)) - F.when(has_day, 1).otherwise(0))
+        F.when(neo.isNotNull(), F.coalesce(F.array_size(day_array), F.lit(0))).cast("int").alias("day_objects"),
+        F.when(neo.isNotNull(), F.array_size(F.map_keys(neo)) - F.when(has_day, 1).otherwise(0))
         .cast("int")
         .alias("other_keys"),
     )
@@ -280,7 +280,7 @@ def element_count_mismatches(parsed: DataFrame) -> DataFrame:
     """
     neo = F.try_variant_get("doc", "$.near_earth_objects", "map<string,variant>")
     sizes = F.transform(
-        F.map_values(neo), lambda v: F.coalesce(F.size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0))
+        F.map_values(neo), lambda v: F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0))
     )
     carried = F.aggregate(sizes, F.lit(0).cast("long"), lambda acc, n: acc + n)
     declared = F.try_variant_get("doc", "$.element_count", "bigint")

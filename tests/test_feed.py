@@ -254,3 +254,20 @@ def test_quarantine_keeps_each_body_once(spark, data_dir, scratch):
     bodies = spark.read.parquet(f"{root}/pages")
     assert bodies.count() == bodies.select("page_id").distinct().count()
     assert {r.page_id for r in bodies.collect()} == {r.page_id for r in read_quarantine(spark, root).collect()}
+
+
+def test_counts_do_not_depend_on_ansi_mode(spark, odd_dir):
+    pages = feed_pages(spark, odd_dir)
+    rows = [(r.page_id, r.feed_date, r.http_status, r.body) for r in pages.collect()]
+    _, _, days = feed_model.model(rows)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        parsed = feed.parse_pages(pages)
+        status = {r.feed_date: (r.pages, r.objects, r.bad_records) for r in feed.day_status(parsed).collect()}
+        summary = feed.page_summary(parsed).collect()
+        firsts = feed.first_approaches(feed.explode_objects(parsed)).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert status == {d: (s["pages"], s["objects"], s["bad"]) for d, s in days.items()}
+    assert all(r.day_objects is None or r.day_objects >= 0 for r in summary)
+    assert all(r.n_approaches is None or r.n_approaches >= 0 for r in firsts)
