@@ -51,7 +51,12 @@ def test_running_counts_equal_batch_counts(spark, scratch):
     append_versions(approach_versions(spark, SMALL), source)
     running_counts_by_day(spark, source, out, ck, max_files_per_trigger=5)
     got = spark.read.parquet(out)
-    assert same_multiset(got, count_by_day(approach_versions(spark, SMALL)))
+    expected = count_by_day(approach_versions(spark, SMALL))
+    assert same_multiset(got, expected)
+    append_versions(approach_versions(spark, SMALL), source)
+    running_counts_by_day(spark, source, out, ck, max_files_per_trigger=5)
+    # Appending the same rows again adds no current rows; the restarted stream keeps its state.
+    assert same_multiset(spark.read.parquet(out), expected)
 
 
 def test_stream_ingest_lands_what_batch_ingest_lands(spark, scratch):
