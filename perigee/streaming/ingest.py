@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perigee.fs import remove_own_folder
 from perigee.plans.ingest import FailedDaysError, ingest_days
 from perigee.schemas import FEED_PAGES
 from perigee.streaming.loads import _start
@@ -35,10 +36,14 @@ def ingest_stream(
     run that ends with failed days raises ``FailedDaysError``.
 
     The day-status log gets one small file per micro-batch; the latest entry
-    of a day is its status (see ``day_status_log``).
+    of a day is its status (see ``day_status_log``). A day that this run
+    landed and a later page then breaks has its landing removed again, so a
+    run ends with what a batch ingest of the same pages would land; landings
+    of earlier runs are left in place and the day is reported failed.
     """
     archive = f"{state_root}/pages"
     status_root = f"{state_root}/day_status"
+    landed_this_run: set = set()
 
     def process(df: DataFrame, epoch: int) -> None:
         df.write.mode("append").partitionBy("feed_date").parquet(archive)
@@ -47,6 +52,11 @@ def ingest_stream(
             return
         touched = spark.read.schema(FEED_PAGES).parquet(archive).where(F.col("feed_date").isin(days))
         result = ingest_days(touched, raw_root, strict=False)
+        landed_this_run.update(result.landed)
+        for day in result.failed:
+            if day in landed_this_run:
+                remove_own_folder(spark, f"{raw_root}/feed_date={day.isoformat()}")
+                landed_this_run.discard(day)
         rows = [(epoch, *row) for row in result.status]
         spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("append").parquet(status_root)
 

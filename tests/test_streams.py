@@ -71,9 +71,9 @@ def test_stream_ingest_lands_what_batch_ingest_lands(spark, scratch):
     ingest_stream(spark, arrivals, f"{scratch}/raw", f"{scratch}/state", max_files_per_trigger=1)
     ingest_days(pages, f"{scratch}/batch", strict=False)
     streamed, batch = read_raw_days(spark, f"{scratch}/raw"), read_raw_days(spark, f"{scratch}/batch")
-    # A day that turned bad only in a later micro-batch keeps its earlier landing.
-    failed = [r.feed_date for r in day_status_log(spark, f"{scratch}/state").where("status = 'failed'").collect()]
-    assert same_multiset(streamed.where(~F.col("feed_date").isin(failed)), batch)
+    assert same_multiset(streamed, batch)
+    failed = {r.feed_date for r in day_status_log(spark, f"{scratch}/state").where("status = 'failed'").collect()}
+    assert failed and not failed & {r.feed_date for r in streamed.select("feed_date").distinct().collect()}
 
 
 def test_incremental_load_with_days_split_over_files(spark, scratch):
