@@ -85,5 +85,7 @@ def test_load_counts_appended_rows(spark, scratch, data_dir):
 
     write_raw_days(raw_approaches(spark, data_dir), f"{scratch}/raw")
     result = load_days(spark, f"{scratch}/raw", f"{scratch}/t", "2025-01-01", "2025-01-31",
-                       at="2027-01-10 05:00:00", strict=False)
+                       at="2027-01-10 05:00:00", strict=False, counts_root=f"{scratch}/counts")
     assert result.rows_appended == read_versions(spark, f"{scratch}/t").count() > 0
+    counts = spark.read.parquet(f"{scratch}/counts")
+    assert counts.count() == 31 and {r._version for r in counts.collect()} == {1799557200}
