@@ -166,7 +166,10 @@ def backfill(
             present = already_loaded(spark, table_root, version, resumed) if resumed else set()
             fresh = [d for d in to_load if d not in present]
             if fresh:
-                load_days(spark, raw_root, table_root, at=at, days=fresh, min_rows=min_rows, strict=False, verify=False)
+                load_days(
+                    spark, raw_root, table_root, at=at, days=fresh, min_rows=min_rows, strict=False, verify=False,
+                    counts_root=f"{state_root}/load_counts",
+                )
             record(spark, state_root, to_load, LOADED)
             for d in to_load:
                 ledger[d].add(LOADED)
