@@ -63,3 +63,24 @@ def test_reports_and_flattening_stay_in_the_jvm(spark, data_dir):
 def test_current_view_combines_before_the_shuffle(spark, data_dir):
     plan = _plan(reports.current_view(spark, data_dir))
     assert "partial_max" in plan
+
+
+def test_ingest_records_parse_each_body_once(spark, data_dir):
+    from perigee.operators import feed
+    from perigee.sources.tables import feed_pages
+
+    plan = _plan(feed.records(feed.parse_pages(feed_pages(spark, data_dir))))
+    assert plan.count("parseJson") == 1, plan
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_pages_with_enough_splits_are_not_reshuffled(spark, data_dir):
+    from perigee.operators import feed
+    from perigee.sources.tables import feed_pages
+
+    cores = spark.sparkContext.defaultParallelism
+    many = feed_pages(spark, data_dir).repartition(cores * 2)
+    spread = feed.spread(many)
+    assert spread is many
+    one = feed_pages(spark, data_dir).coalesce(1)
+    assert "RoundRobinPartitioning" in _plan(feed.spread(one))
