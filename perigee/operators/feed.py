@@ -40,15 +40,25 @@ NULLABLE_PARENTS = [
 ]
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread a page input that arrives in fewer splits than the cluster has cores.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a frame (for files, their size on disk)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def spread(pages: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
+    """Spread a small page input that arrives in fewer splits than the cluster has cores.
 
     Parsing JSON is the costly step, and a small page file can be a single
-    row group, i.e. a single task. Large inputs already come in many splits
-    and are left as they are, so this never adds a shuffle of a big input.
+    row group, i.e. a single task. Only inputs under ``limit_bytes`` (by
+    Spark's estimate) are spread, so the extra shuffle stays cheap; large
+    inputs come in enough splits and are left as they are.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if pages.rdd.getNumPartitions() < cores and estimated_bytes(pages) <= limit_bytes:
         return pages.repartition(cores)
     return pages
 

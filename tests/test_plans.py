@@ -84,3 +84,4 @@ def test_pages_with_enough_splits_are_not_reshuffled(spark, data_dir):
     assert spread is many
     one = feed_pages(spark, data_dir).coalesce(1)
     assert "RoundRobinPartitioning" in _plan(feed.spread(one))
+    assert feed.spread(one, limit_bytes=0) is one
