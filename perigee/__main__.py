@@ -75,4 +75,9 @@ def main(argv: list[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
-    raise SystemExit(main())
+    try:
+        raise SystemExit(main())
+    except BrokenPipeError:
+        # The reader closed the pipe (e.g. `| head`); nothing left to print.
+        sys.stderr.close()
+        raise SystemExit(0)
