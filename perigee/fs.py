@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, or leave the one that is there."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.createNewFile(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)

@@ -15,7 +15,6 @@ from perigee.functions.json import (
     json_field,
     json_present,
     json_is_null,
-    numeric_text,
 )
 from perigee.functions.ordering import current_row_order, row_struct
 
@@ -30,7 +29,6 @@ __all__ = [
     "json_is_null",
     "json_present",
     "month_key",
-    "numeric_text",
     "parse_day",
     "row_struct",
     "utc_timestamp",

@@ -28,11 +28,10 @@ def json_is_null(v: Column, path: str = "$") -> Column:
     return F.coalesce(F.is_variant_null(json_field(v, path)), F.lit(False))
 
 
-def coerce_number(v: Column, path: str = "$", to: str = "double") -> Column:
-    """A JSON number or numeric text as ``to``; NULL when absent, null or not numeric."""
-    return F.try_variant_get(v, path, to)
+# Text that reads as a number; Spark's own cast would also take type suffixes such as "1d".
+NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
 
 
-def numeric_text(v: Column, path: str = "$") -> Column:
-    """True when the value at ``path`` is a number or text that reads as one."""
-    return coerce_number(v, path).isNotNull()
+def coerce_number(v: Column, path: str = "$", to: str = "double") -> Column:
+    """A JSON number or numeric text as ``to``; NULL when absent, null or not numeric."""
+    return F.when(F.try_variant_get(v, path, "string").rlike(NUMBER), F.try_variant_get(v, path, to))

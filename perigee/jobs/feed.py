@@ -13,7 +13,7 @@ from perigee.schemas import RAW, RAW_COLUMNS
 from perigee.session import work_folder
 from perigee.sources.raw import read_raw_days
 from perigee.sources.tables import feed_pages
-from perigee.streaming.ingest import ingest_stream
+from perigee.streaming.ingest import ingest_stream, landed_days
 
 log = logging.getLogger(__name__)
 
@@ -102,23 +102,24 @@ def ingest_as_stream(
     spark: SparkSession,
     data_dir: str,
     state_root: str | None = None,
-    arrival_files: int = 4,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> DataFrame:
     """Land feed pages as a stream, day by day as pages arrive; return the landed rows.
 
-    The fetched pages are first laid out as ``arrival_files`` files in fetch
-    order, the way a fetcher drops them into a landing folder, and the stream
-    picks them up ``max_files_per_trigger`` at a time.
+    The fetched pages are first laid out in files in fetch order, the way a
+    fetcher drops them into a landing folder, and the stream picks them up
+    ``max_files_per_trigger`` at a time.
     """
     work = state_root or work_folder(spark, "ingest-stream")
     pages_root = f"{work}/arrivals"
     (
         feed_pages(spark, data_dir)
-        .repartitionByRange(arrival_files, "fetched_at", "page_id")
+        .repartitionByRange("fetched_at", "page_id")
         .write.mode("overwrite")
         .parquet(pages_root)
     )
     raw_root = f"{work}/raw"
     ingest_stream(spark, pages_root, raw_root, f"{work}/state", max_files_per_trigger=max_files_per_trigger)
-    return _landed(spark, raw_root)
+    if not path_exists(spark, raw_root):
+        return spark.createDataFrame([], RAW)
+    return landed_days(spark, raw_root, f"{work}/state")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.operators import audits, quality, reports, versions
@@ -9,6 +11,8 @@ from perigee.schemas import VERSIONED_COLUMNS
 from perigee.sources.tables import approach_versions, raw_approaches, table_path
 from perigee.sources.versions import read_versions
 
+log = logging.getLogger(__name__)
+
 REPORT_START = "2025-05-19"
 REPORT_END = "2026-12-31"
 AS_OF = "2026-07-01 00:00:00"
@@ -157,14 +161,16 @@ def verify_days(
 ) -> DataFrame:
     """Per day: current rows on that date against the minimum.
 
-    With ``strict`` the report is computed once, and the job then raises
-    ``VerificationError`` naming the table, day, count and minimum of every
-    day that did not pass.
+    The table, day, count and minimum of every day that did not pass are logged;
+    with ``strict`` the job then raises ``VerificationError`` with the same text.
     """
     report = quality.verify_min_rows(spark, _versions(spark, data_dir, start, end), start, end, min_rows)
-    if strict:
-        report = report.persist()
-        quality.assert_min_rows(report, table_name)
+    days = report.collect()  # one row per day of the range
+    report = spark.createDataFrame(days, report.schema)
+    if failures := quality.failed_checks(report, table_name):
+        log.warning("verify: %s", "; ".join(failures))
+        if strict:
+            raise quality.VerificationError("; ".join(failures))
     return report
 
 

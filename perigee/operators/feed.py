@@ -40,27 +40,8 @@ NULLABLE_PARENTS = [
 ]
 
 
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of a frame (for files, their size on disk)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def spread(pages: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Spread a small page input that arrives in fewer splits than the cluster has cores.
-
-    Parsing JSON is the costly step, and a small page file can be a single
-    row group, i.e. a single task. Only inputs under ``limit_bytes`` (by
-    Spark's estimate) are spread, so the extra shuffle stays cheap; large
-    inputs come in enough splits and are left as they are.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores and estimated_bytes(pages) <= limit_bytes:
-        return pages.repartition(cores)
-    return pages
+# Session setting that lets a body repeat an object key; the last value wins, as in common JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -68,8 +49,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     ``objects`` is NULL when the page is not a usable 200 response, when the
     day key is absent, or when its value is null; it may be an empty array.
+    Sets ``REPEATED_KEYS`` in the session, where Spark looks it up.
     """
-    pages = spread(pages)
+    pages.sparkSession.conf.set(REPEATED_KEYS, "true")
     day = day_text(F.col("feed_date"))
     path = F.concat(F.lit("$.near_earth_objects['"), day, F.lit("']"))
     usable = (F.col("http_status") == 200) & F.col("doc").isNotNull()
@@ -131,11 +113,24 @@ def with_page_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _slots(parsed: DataFrame, *columns) -> DataFrame:
+    """Each page as ``slot`` 0 and the elements of its day array as slots 1, 2, ... with ``obj``.
+
+    The element put in front gives a page without objects a row too. It also keeps
+    Spark from adding a filter on the array below the generator, in which each
+    body would be parsed again.
+    """
+    marker = F.array(F.parse_json(F.lit("null")))
+    no_objects = F.array().cast("array<variant>")
+    elements = F.concat(marker, F.coalesce(F.col("objects"), no_objects))
+    return parsed.select("page_id", "feed_date", "day_key", *columns, F.posexplode(elements).alias("slot", "obj"))
+
+
 def explode_objects(parsed: DataFrame) -> DataFrame:
     """One row per element of each page's day array, valid or not, with ``pos`` and ``obj``."""
-    return parsed.select(
-        "page_id", "feed_date", "day_key", F.posexplode("objects").alias("pos", "obj")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    return _slots(parsed).where("slot > 0").select(
+        "page_id", "feed_date", "day_key", (F.col("slot") - 1).cast("int").alias("pos"), "obj"
+    )
 
 
 def object_ids(exploded: DataFrame) -> DataFrame:
@@ -181,20 +176,9 @@ def records(parsed: DataFrame) -> DataFrame:
     """One row per page (``pos`` NULL) and one per object under the page's day, in one pass.
 
     ``reason`` is the page's failure on page rows and the object's on object
-    rows; valid objects also carry their nine raw columns. A marker element is
-    put in front of each day array so a single generator emits both kinds of
-    row without carrying the array into every output row.
+    rows; valid objects also carry their nine raw columns.
     """
-    marker = F.array(F.parse_json(F.lit("null")))
-    no_objects = F.array().cast("array<variant>")
-    elements = F.concat(marker, F.coalesce(F.col("objects"), no_objects))
-    exploded = parsed.select(
-        "page_id",
-        "feed_date",
-        "day_key",
-        page_reason().alias("page_reason"),
-        F.posexplode(elements).alias("slot", "obj"),
-    )
+    exploded = _slots(parsed, page_reason().alias("page_reason"))
     is_page = F.col("slot") == 0
     reason = F.when(is_page, F.col("page_reason")).otherwise(object_reason(F.col("obj")))
     cols = flatten_columns(F.col("obj"), F.col("day_key"))
@@ -228,26 +212,14 @@ def cast_raw(flat: DataFrame) -> DataFrame:
     return flat.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])
 
 
-def invalid_records(parsed: DataFrame, with_body: bool = False) -> DataFrame:
-    """Failing pages (``pos`` NULL) and failing objects of usable pages, one reason each.
-
-    With ``with_body`` the page body rides along, for a quarantine that can
-    be inspected without going back to the pages.
-    """
-    reason = page_reason()
-    extra = ["body"] if with_body else []
-    bad_pages = parsed.where(reason.isNotNull()).select(
-        "page_id", F.lit(None).cast("int").alias("pos"), "feed_date", reason.alias("reason"), *extra
-    )
-    good = parsed.where(reason.isNull())
-    exploded = good.select(
-        "page_id", "feed_date", *extra, F.posexplode("objects").alias("pos", "obj")
-    )
-    objects = exploded.select(
-        "page_id", F.col("pos").cast("int").alias("pos"), "feed_date",
-        object_reason(F.col("obj")).alias("reason"), *extra,
-    )
-    return bad_pages.unionByName(objects.where(F.col("reason").isNotNull()))
+def invalid_records(parsed: DataFrame) -> DataFrame:
+    """Failing pages (``pos`` NULL) and failing objects of usable pages, one reason each."""
+    exploded = _slots(parsed, page_reason().alias("page_reason"))
+    is_page = F.col("slot") == 0
+    reason = F.when(is_page, F.col("page_reason")).when(F.col("page_reason").isNull(), object_reason(F.col("obj")))
+    return exploded.select(
+        "page_id", F.when(~is_page, F.col("slot") - 1).cast("int").alias("pos"), "feed_date", reason.alias("reason")
+    ).where("reason IS NOT NULL")
 
 
 def first_approaches(exploded: DataFrame) -> DataFrame:
@@ -294,11 +266,11 @@ def element_count_mismatches(parsed: DataFrame) -> DataFrame:
     )
     carried = F.aggregate(sizes, F.lit(0).cast("long"), lambda acc, n: acc + n)
     declared = F.try_variant_get("doc", "$.element_count", "bigint")
-    judged = parsed.where((F.col("http_status") == 200) & neo.isNotNull() & declared.isNotNull())
-    return (
-        judged.select("page_id", "feed_date", declared.alias("element_count"), carried.alias("carried_objects"))
-        .where(F.col("element_count") != F.col("carried_objects"))
-    )
+    usable = (F.col("http_status") == 200) & neo.isNotNull() & declared.isNotNull()
+    found = F.when(usable, F.struct(declared.alias("element_count"), carried.alias("carried_objects")))
+    # Generated from an array, so that the filter can't move below and parse each body again.
+    counted = parsed.select("page_id", "feed_date", F.explode(F.array(found)).alias("found"))
+    return counted.select("page_id", "feed_date", "found.*").where("element_count != carried_objects")
 
 
 def invalid_by_reason(parsed: DataFrame) -> DataFrame:

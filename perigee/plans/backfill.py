@@ -23,15 +23,14 @@ from perigee.fs import path_exists
 from perigee.functions.dates import as_date
 from perigee.operators.quality import day_range, failed_checks
 from perigee.plans.ingest import FailedDaysError, ingest_days
-from perigee.plans.load import check_loaded_days, load_days, version_of
-from perigee.schemas import FEED_PAGES
+from perigee.plans.load import check_loaded_days, load_days
+from perigee.schemas import FEED_PAGES, RAW
 from perigee.sources.feed_http import fetch_feed_days
-from perigee.sources.versions import read_versions
 
 log = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = "day date, stage string, recorded_at timestamp"
-LANDED, EMPTY, FAILED, LOADED = "landed", "empty", "failed", "loaded"
+STARTED, LANDED, EMPTY, FAILED, LOADED = "started", "landed", "empty", "failed", "loaded"
 
 
 @dataclass
@@ -74,6 +73,14 @@ def record_stages(spark: SparkSession, state_root: str, stages: dict) -> None:
         spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_root}/ledger")
 
 
+def _note(spark: SparkSession, state_root: str, ledger: dict, stages: dict) -> None:
+    """Record stages in the ledger and in its copy at hand."""
+    record_stages(spark, state_root, stages)
+    for stage, days in stages.items():
+        for day in days:
+            ledger.setdefault(day, set()).add(stage)
+
+
 def chunks(start, end, chunk_days: int):
     """Consecutive (first, last) day pairs covering the inclusive range."""
     first, last = as_date(start), as_date(end)
@@ -89,25 +96,31 @@ def _days(first: _dt.date, last: _dt.date):
     return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def already_loaded(spark: SparkSession, table_root: str, version: int, days) -> set[_dt.date]:
-    """Days whose rows with this run's version are already in the table.
+def landed_by_stopped_run(spark: SparkSession, raw_root: str, state_root: str, days) -> list[_dt.date]:
+    """Days whose raw partition was written after this backfill started on them.
 
-    Guards against a crash between an append and its ledger record.
+    A run that stops between the raw write and its ledger record leaves such
+    partitions. Each is moved into place whole, so it needn't be written again.
+    The clocks of driver and storage must agree to within the time an ingest takes.
     """
-    try:
-        stored = read_versions(spark, table_root)
-        hits = (
-            stored.where(F.col("_version") == F.lit(version))
-            .where(F.col("feed_date").isin(list(days)))
-            .select("feed_date")
-            .distinct()
-            .collect()
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["feed_date"] for r in hits}
+    path = f"{state_root}/ledger"
+    if not path_exists(spark, path) or not path_exists(spark, raw_root):
+        return []
+    started = (
+        spark.read.schema(LEDGER_SCHEMA)
+        .parquet(path)
+        .where((F.col("stage") == STARTED) & F.col("day").isin(list(days)))
+        .groupBy("day")
+        .agg(F.min("recorded_at").alias("started_at"))
+    )
+    written = (
+        spark.read.schema(RAW)
+        .parquet(raw_root)
+        .where(F.col("feed_date").isin(list(days)))
+        .groupBy(F.col("feed_date").alias("day"))
+        .agg(F.min("_metadata.file_modification_time").alias("written_at"))
+    )
+    return sorted(r["day"] for r in written.join(started, "day").where("written_at >= started_at").select("day").collect())
 
 
 def backfill(
@@ -133,7 +146,6 @@ def backfill(
     when any day failed.
     """
     at = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0) if at is None else at
-    version = version_of(at)
     ledger = read_ledger(spark, state_root)
     landed_before = {d for d, s in ledger.items() if LANDED in s}
     done_chunks = 0
@@ -145,34 +157,26 @@ def backfill(
         if max_chunks is not None and done_chunks >= max_chunks:
             finished = False
             break
-        if not all(ledger.get(d, set()) & {LANDED, EMPTY, FAILED} for d in days):
-            result = ingest_days(pages, raw_root, first, last, strict=False)
-            unseen = set(days) - set(result.landed) - set(result.failed)
-            record_stages(
-                spark,
-                state_root,
-                {LANDED: result.landed, EMPTY: sorted(set(result.empty) | unseen), FAILED: result.failed},
-            )
-            for d in result.landed:
-                ledger.setdefault(d, set()).add(LANDED)
-            for d in unseen | set(result.empty):
-                ledger.setdefault(d, set()).add(EMPTY)
-            for d in result.failed:
-                ledger.setdefault(d, set()).add(FAILED)
+        judged = {LANDED, EMPTY, FAILED}
+        unjudged = [d for d in days if not ledger.get(d, set()) & judged]
+        if any(STARTED in ledger.get(d, set()) for d in unjudged):
+            found = landed_by_stopped_run(spark, raw_root, state_root, unjudged)
+            _note(spark, state_root, ledger, {LANDED: found})
+            unjudged = [d for d in unjudged if d not in set(found)]
+        if unjudged:
+            _note(spark, state_root, ledger, {STARTED: [d for d in unjudged if STARTED not in ledger.get(d, set())]})
+            wanted = pages if len(unjudged) == len(days) else pages.where(F.col("feed_date").isin(unjudged))
+            result = ingest_days(wanted, raw_root, first, last, strict=False)
+            unseen = set(unjudged) - set(result.landed) - set(result.failed)
+            _note(spark, state_root, ledger, {LANDED: result.landed, EMPTY: sorted(unseen), FAILED: result.failed})
         to_load = [d for d in days if LANDED in ledger.get(d, set()) and LOADED not in ledger.get(d, set())]
         if to_load:
-            # Days landed by an earlier run may have been appended just before that run stopped.
-            resumed = [d for d in to_load if d in landed_before]
-            present = already_loaded(spark, table_root, version, resumed) if resumed else set()
-            fresh = [d for d in to_load if d not in present]
-            if fresh:
-                load_days(
-                    spark, raw_root, table_root, at=at, days=fresh, min_rows=min_rows, strict=False, verify=False,
-                    counts_root=f"{state_root}/load_counts",
-                )
-            record(spark, state_root, to_load, LOADED)
-            for d in to_load:
-                ledger[d].add(LOADED)
+            # Days landed by an earlier run may have been appended in part when that run stopped.
+            load_days(
+                spark, raw_root, table_root, at=at, days=to_load, min_rows=min_rows, strict=False, verify=False,
+                counts_root=f"{state_root}/load_counts", resume=bool(landed_before & set(to_load)),
+            )
+            _note(spark, state_root, ledger, {LOADED: to_load})
         done_chunks += 1
 
     first, last = as_date(start), as_date(end)

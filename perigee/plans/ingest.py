@@ -24,6 +24,7 @@ from perigee.operators.feed import (
     parse_pages,
     records,
     status_of_records,
+    with_page_counts,
 )
 from perigee.sources.raw import filter_days, write_raw_days
 
@@ -110,27 +111,17 @@ def quarantine(parsed: DataFrame, root: str) -> None:
 
     ``root/records`` holds one row per broken record (page, position, feed
     day, reason), partitioned by feed day; ``root/pages`` holds the body of
-    every page with a broken record, once per page. The records are
-    persisted while written, so bodies are parsed once.
+    every page with a broken record, once per page. Whether a page has one is
+    counted within its row, so no page body is joined or shuffled.
     """
-    bad = invalid_records(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
-            .parquet(f"{root}/records")
-        )
-        pages = parsed.select("page_id", "feed_date", "body")
+    bad_pages = with_page_counts(parsed).where("n_bad > 0").select("page_id", "feed_date", "body")
+    for name, rows in (("records", invalid_records(parsed)), ("pages", bad_pages)):
         (
-            pages.join(bad.select("page_id").distinct(), "page_id", "left_semi")
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("feed_date")
-            .parquet(f"{root}/pages")
+            .parquet(f"{root}/{name}")
         )
-    finally:
-        bad.unpersist()
 
 
 def read_quarantine(spark, root: str) -> DataFrame:

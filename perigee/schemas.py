@@ -9,7 +9,6 @@ on one date; the key is (neo_id, close_approach_date).
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -81,14 +80,6 @@ VERSIONED = StructType(
 RAW_COLUMNS = RAW.fieldNames()
 VERSIONED_COLUMNS = VERSIONED.fieldNames()
 
-# Flattened feed objects carry their page and place in the day's array ahead
-# of the raw columns.
-FLAT_OBJECTS = StructType(
-    [StructField("page_id", LongType()), StructField("pos", IntegerType())] + list(RAW.fields)
-)
-
-BOOLEAN = BooleanType()
-
 TABLE_SCHEMAS = {
     "feed_pages": FEED_PAGES,
     "raw_approaches": RAW,

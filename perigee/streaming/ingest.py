@@ -6,10 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from perigee.fs import remove_own_folder
 from perigee.plans.ingest import FailedDaysError, ingest_days
-from perigee.schemas import FEED_PAGES
+from perigee.schemas import FEED_PAGES, RAW_COLUMNS
+from perigee.sources.raw import read_raw_days
 from perigee.streaming.loads import _start
 
 log = logging.getLogger(__name__)
@@ -37,20 +39,28 @@ def ingest_stream(
 
     The day-status log gets one small file per micro-batch; the latest entry
     of a day is its status (see ``day_status_log``). A day that this run
-    landed and a later page then breaks has its landing removed again, so a
-    run ends with what a batch ingest of the same pages would land; landings
-    of earlier runs are left in place and the day is reported failed.
+    landed and a later page then breaks has its landing removed again. If an
+    earlier run landed it, it stays in place; ``landed_days`` leaves such days out,
+    so it gives what a batch ingest of the same pages would land.
     """
     archive = f"{state_root}/pages"
     status_root = f"{state_root}/day_status"
     landed_this_run: set = set()
 
     def process(df: DataFrame, epoch: int) -> None:
-        df.write.mode("append").partitionBy("feed_date").parquet(archive)
+        # A batch that is run again after a stop replaces its own pages.
+        (
+            df.withColumn("epoch", F.lit(epoch))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch", "feed_date")
+            .parquet(archive)
+        )
         days = [r["feed_date"] for r in df.select("feed_date").distinct().collect()]
         if not days:
             return
-        touched = spark.read.schema(FEED_PAGES).parquet(archive).where(F.col("feed_date").isin(days))
+        archived = spark.read.schema(StructType([*FEED_PAGES.fields, StructField("epoch", LongType())])).parquet(archive)
+        touched = archived.where(F.col("feed_date").isin(days)).select(*FEED_PAGES.fieldNames())
         result = ingest_days(touched, raw_root, strict=False)
         landed_this_run.update(result.landed)
         for day in result.failed:
@@ -81,6 +91,12 @@ def day_status_log(spark: SparkSession, state_root: str) -> DataFrame:
     return latest.select("feed_date", "s.pages", "s.objects", "s.bad_records", "s.status")
 
 
+def landed_days(spark: SparkSession, raw_root: str, state_root: str) -> DataFrame:
+    """Raw rows of the landed days that no page has broken since."""
+    failed = day_status_log(spark, state_root).where("status = 'failed'").select("feed_date")
+    return read_raw_days(spark, raw_root).join(failed, "feed_date", "left_anti").select(*RAW_COLUMNS)
+
+
 def failed_days(spark: SparkSession, state_root: str):
     """Feed days the ingest stream has marked failed so far."""
     status = day_status_log(spark, state_root)

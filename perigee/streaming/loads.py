@@ -33,9 +33,8 @@ class BatchStamps:
 
     Each batch gets a stamp later than every earlier one, even when two
     batches run within one second. A batch that is re-run after a failure
-    reuses its stamp, and is skipped when its rows already reached the table.
-    The log is read once per run and then kept on the driver (one row per
-    batch).
+    reuses its stamp, and is skipped when it was committed. Only the last
+    stamp and that of the batch at hand ever reach the driver.
     """
 
     NEW, PENDING, COMMITTED = "new", "pending", "committed"
@@ -43,24 +42,25 @@ class BatchStamps:
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark = spark
         self.path = f"{checkpoint}/stamps"
-        self._log: dict[int, tuple[int, bool]] | None = None
 
-    def _entries(self) -> dict[int, tuple[int, bool]]:
-        if self._log is None:
-            self._log = {}
-            if path_exists(self.spark, self.path):
-                for r in self.spark.read.schema(STAMP_SCHEMA).parquet(self.path).collect():
-                    version, committed = self._log.get(r["epoch"], (r["version"], False))
-                    self._log[r["epoch"]] = (version, committed or r["committed"])
-        return self._log
+    def _last_and_own(self, epoch: int) -> tuple[int, int | None, bool]:
+        """The latest stamp of all, and this batch's stamp and whether it was committed."""
+        if not path_exists(self.spark, self.path):
+            return 0, None, False
+        own = F.col("epoch") == epoch
+        last, version, committed = (
+            self.spark.read.schema(STAMP_SCHEMA)
+            .parquet(self.path)
+            .agg(F.max("version"), F.max(F.when(own, F.col("version"))), F.bool_or(own & F.col("committed")))
+            .first()
+        )
+        return last or 0, version, bool(committed)
 
     def stamp_for(self, epoch: int) -> tuple[int, str]:
         """The batch's stamp and whether it is new, pending from a failed run, or committed."""
-        entries = self._entries()
-        if epoch in entries:
-            version, committed = entries[epoch]
+        last, version, committed = self._last_and_own(epoch)
+        if version is not None:
             return version, self.COMMITTED if committed else self.PENDING
-        last = max((v for v, _ in entries.values()), default=0)
         now = int(_dt.datetime.now(_dt.timezone.utc).timestamp())
         version = max(now, last + 1)
         self._write(epoch, version, False)
@@ -72,7 +72,6 @@ class BatchStamps:
     def _write(self, epoch: int, version: int, committed: bool) -> None:
         rows = [(epoch, version, committed)]
         self.spark.createDataFrame(rows, STAMP_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self._entries()[epoch] = (version, committed)
 
 
 def drop_superseded_days(spark: SparkSession, batch: DataFrame, table_root: str) -> DataFrame:
@@ -81,8 +80,9 @@ def drop_superseded_days(spark: SparkSession, batch: DataFrame, table_root: str)
     Within one load the later feed day wins, then the greater payload. Raw
     files can arrive out of day order, and one day can span several files in
     different micro-batches; without this a row arriving late would win by its
-    newer stamp alone. Only the months the batch touches are read, reduced to
-    one best row per key before the join.
+    newer stamp alone. Rows that an interrupted run of the same batch stored
+    are dropped too, so the batch can be loaded again. Only the months the batch
+    touches are read, reduced to its keys and then to one best row per key.
     """
     if not path_exists(spark, table_root):
         return batch
@@ -93,6 +93,7 @@ def drop_superseded_days(spark: SparkSession, batch: DataFrame, table_root: str)
     stored = (
         read_versions(spark, table_root)
         .where(F.col("approach_month").isin(months))
+        .join(batch.select(*KEY), KEY, "left_semi")
         .groupBy(*KEY)
         .agg(F.max(F.struct(*order)).alias("_stored"))
     )
@@ -123,12 +124,6 @@ def load_incremental(
         version, state = stamps.stamp_for(epoch)
         if state == BatchStamps.COMMITTED:
             return
-        if state == BatchStamps.PENDING and path_exists(spark, table_root):
-            # A run stopped after this batch was stamped: its rows may already be stored.
-            present = read_versions(spark, table_root).where(F.col("_version") == version).limit(1).count()
-            if present:
-                stamps.commit(epoch, version)
-                return
         at = _dt.datetime.fromtimestamp(version, _dt.timezone.utc)
         # The cleaned micro-batch is read twice (its months, then the append); its size is
         # bounded by the files per trigger.

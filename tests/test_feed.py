@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from perigee.jobs import feed as feed_jobs
 from perigee.operators import feed
@@ -229,17 +230,23 @@ def test_element_count_mismatches_and_reasons_match_model(spark, request, folder
     assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}
 
 
-def test_repeated_keys_keep_the_last_value_when_allowed(spark):
+def test_repeated_keys_keep_the_last_value(spark):
     # Made-up page whose object repeats the "name" key.
     body = '{"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "first", "name": "second"}]}}'
     pages = _pages(spark, [_page(1, body)])
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        rows = feed.flatten_objects(feed.explode_objects(feed.parse_pages(pages))).collect()
-        assert [r.name for r in rows] == ["second"]
-    finally:
-        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
-    assert [r.reason for r in feed.invalid_records(feed.parse_pages(pages)).collect()] == ["unparsable_body"]
+    rows = feed.flatten_objects(feed.explode_objects(feed.parse_pages(pages))).collect()
+    assert [r.name for r in rows] == ["second"]
+    assert feed.invalid_records(feed.parse_pages(pages)).count() == 0
+
+
+def test_numbers_with_a_type_suffix_are_not_numeric_text(spark):
+    from perigee.functions import coerce_number
+
+    # Made-up values: the first five are numbers, the rest are not.
+    texts = ['" 1.5 "', "2", "-3e2", '".5"', '"1."', '"1d"', '"1f"', '"n/a"', '""', "null"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string").orderBy("i")
+    got = [r[0] for r in rows.select(coerce_number(F.parse_json("x"))).collect()]
+    assert got == [1.5, 2.0, -300.0, 0.5, 1.0, None, None, None, None, None]
 
 
 def test_quarantine_keeps_each_body_once(spark, data_dir, scratch):

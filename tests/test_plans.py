@@ -65,23 +65,38 @@ def test_current_view_combines_before_the_shuffle(spark, data_dir):
     assert "partial_max" in plan
 
 
-def test_ingest_records_parse_each_body_once(spark, data_dir):
+def test_page_queries_parse_each_body_once(spark, data_dir):
     from perigee.operators import feed
     from perigee.sources.tables import feed_pages
 
-    plan = _plan(feed.records(feed.parse_pages(feed_pages(spark, data_dir))))
-    assert plan.count("parseJson") == 1, plan
-    assert not any(node in plan for node in PYTHON_NODES)
+    pages = feed_pages(spark, data_dir)
+    parsed = feed.parse_pages(pages)
+    exploded = feed.explode_objects(parsed)
+    frames = [
+        feed.records(parsed),
+        feed.flatten_objects(exploded),
+        feed.object_ids(exploded),
+        feed.first_approaches(exploded),
+        feed.invalid_records(parsed),
+        feed.invalid_by_reason(parsed),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert not any("parseJson" in line for line in filters), plan
+        assert plan.count("FileScan") == 1 and not any(node in plan for node in PYTHON_NODES), plan
+    assert "parseJson" not in "".join(
+        line for line in _plan(feed.element_count_mismatches(parsed)).splitlines() if "Filter" in line
+    )
 
 
-def test_pages_with_enough_splits_are_not_reshuffled(spark, data_dir):
-    from perigee.operators import feed
-    from perigee.sources.tables import feed_pages
+def test_load_check_reads_only_the_months_of_its_days(spark, scratch, data_dir):
+    import datetime as dt
+
+    from perigee.plans.load import check_loaded_days
 
-    cores = spark.sparkContext.defaultParallelism
-    many = feed_pages(spark, data_dir).repartition(cores * 2)
-    spread = feed.spread(many)
-    assert spread is many
-    one = feed_pages(spark, data_dir).coalesce(1)
-    assert "RoundRobinPartitioning" in _plan(feed.spread(one))
-    assert feed.spread(one, limit_bytes=0) is one
+    root = f"{scratch}/t"
+    append_versions(approach_versions(spark, data_dir), root)
+    days = spark.createDataFrame([(dt.date(2025, 1, 5),), (dt.date(2025, 3, 7),)], "feed_date date")
+    plan = _plan(check_loaded_days(spark, root, days))
+    assert re.search(r"PartitionFilters: \[[^\]]*approach_month#\d+ IN \(202501,202503\)", plan), plan
