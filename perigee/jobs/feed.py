@@ -7,12 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from perigee.operators import feed
+from perigee.operators.versions import latest_versions
 from perigee.plans.ingest import ingest_days, quarantine, read_quarantine
 from perigee.fs import path_exists
-from perigee.schemas import RAW, RAW_COLUMNS
+from perigee.plans.runs import run_requests, withdrawn_approaches
+from perigee.schemas import RAW, RAW_COLUMNS, VERSIONED
 from perigee.session import work_folder
 from perigee.sources.raw import read_raw_days
-from perigee.sources.tables import feed_pages
+from perigee.sources.tables import feed_fetches, feed_pages
+from perigee.sources.versions import read_versions
 from perigee.streaming.ingest import ingest_stream, landed_days
 
 log = logging.getLogger(__name__)
@@ -62,6 +65,25 @@ def first_approach_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.first_approaches(feed.explode_objects(_parsed(spark, data_dir)))
 
 
+def discarded_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approaches that the feed lists after an object's first and that no landed row has."""
+    return feed.discarded_approaches(_parsed(spark, data_dir))
+
+
+def run_request_log(spark: SparkSession, data_dir: str, start=None, end=None, work: str | None = None, strict: bool = False) -> DataFrame:
+    """Land, load and check every logged response of a range of feed days; return the current view."""
+    work = work or work_folder(spark, "feed-runs")
+    run_requests(spark, feed_fetches(spark, data_dir), f"{work}/raw", f"{work}/approach_versions", start, end, strict=strict)
+    if not path_exists(spark, f"{work}/approach_versions"):
+        return spark.createDataFrame([], VERSIONED)
+    return latest_versions(read_versions(spark, f"{work}/approach_versions"))
+
+
+def withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current approaches that the feed, asked again for their day, no longer lists."""
+    return withdrawn_approaches(feed_fetches(spark, data_dir))
+
+
 def element_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose declared element count differs from the objects they carry."""
     return feed.element_count_mismatches(_parsed(spark, data_dir))

@@ -174,6 +174,11 @@ def verify_days(
     return report
 
 
+def returning_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current approach with the days since the object's previous one and the change in distance."""
+    return reports.approach_returns(current_view(spark, data_dir))
+
+
 def load_report(spark: SparkSession, data_dir: str, start="2026-01-01", end="2026-12-31", min_rows: int = 1) -> DataFrame:
     """Per landed feed day: rows read, rows written, current rows on the day, pass or fail."""
     return quality.daily_load_report(

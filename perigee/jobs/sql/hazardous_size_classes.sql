@@ -11,7 +11,7 @@ WITH current_rows AS (
         FROM approach_versions)
     WHERE rn = 1)
 SELECT approach_month,
-       CASE WHEN diameter_max_km < 0.14 THEN 'under_140m' WHEN diameter_max_km < 1.0 THEN '140m_to_1km'
+       CASE WHEN coalesce(diameter_max_km, 0) = 0 THEN 'unknown' WHEN diameter_max_km < 0.14 THEN 'under_140m' WHEN diameter_max_km < 1.0 THEN '140m_to_1km'
             ELSE 'over_1km' END AS size_class,
        count(*) AS approaches, min(miss_distance_km) AS closest_miss_km
 FROM current_rows WHERE is_potentially_hazardous = 1

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perigee.functions.dates import day_start_seconds, day_text, hours_since_day_start
+from perigee.functions.dates import day_start_seconds, day_text, hours_since_day_start, parse_day
 from perigee.functions.json import coerce_number, json_is_null, json_present
 from perigee.schemas import RAW_COLUMNS, RAW
 
@@ -234,6 +234,32 @@ def first_approaches(exploded: DataFrame) -> DataFrame:
     )
 
 
+def discarded_approaches(parsed: DataFrame) -> DataFrame:
+    """Approaches after an object's first that no landed row has: the feed lists them, ingest leaves them out.
+
+    Counts the objects of days without a broken record. Per id and date: ``listings``,
+    ``closest_miss_km`` and ``first_feed_date``.
+    """
+    failed = day_status(parsed).where("status = 'failed'").select("feed_date")
+    objects = explode_objects(parsed).join(failed, "feed_date", "left_anti")
+    neo_id = F.try_variant_get("obj", "$.id", "string").alias("neo_id")
+    approaches = F.try_variant_get("obj", "$.close_approach_data", "array<variant>")
+    listed = objects.select(neo_id, "feed_date", F.posexplode(approaches).alias("place", "approach")).where("place > 0")
+    date = parse_day(F.try_variant_get("approach", "$.close_approach_date", "string"))
+    others = (
+        listed.select("neo_id", date.alias("close_approach_date"), "feed_date", "approach")
+        .where("neo_id IS NOT NULL AND close_approach_date IS NOT NULL")
+        .groupBy("neo_id", "close_approach_date")
+        .agg(
+            F.count("*").alias("listings"),
+            F.min(coerce_number(F.col("approach"), "$.miss_distance.kilometers")).alias("closest_miss_km"),
+            F.min("feed_date").alias("first_feed_date"),
+        )
+    )
+    landed = flatten_objects(objects).select("neo_id", parse_day(F.col("close_approach_date")).alias("close_approach_date"))
+    return others.join(landed, ["neo_id", "close_approach_date"], "left_anti")
+
+
 def page_summary(parsed: DataFrame) -> DataFrame:
     """Per page: parses or not, declared count, objects under its day, other date keys."""
     neo = F.try_variant_get("doc", "$.near_earth_objects", "map<string,variant>")

@@ -17,14 +17,18 @@ from perigee.functions.dates import as_date
 HAZARD_COLUMNS = ["name", "diameter_max_km", "miss_distance_km", "relative_velocity_kmh"]
 
 
+def utc_today() -> _dt.date:
+    return _dt.datetime.now(_dt.timezone.utc).date()
+
+
 def _between(df: DataFrame, start, end) -> DataFrame:
-    end = _dt.date.today() if end is None else end
+    end = utc_today() if end is None else end
     return df.where(F.col("close_approach_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
 def approaches_on(current: DataFrame, day=None) -> DataFrame:
-    """All columns of the current approaches on ``day`` (today by default)."""
-    day = _dt.date.today() if day is None else day
+    """All columns of the current approaches on ``day`` (today in UTC by default)."""
+    day = utc_today() if day is None else day
     return current.where(F.col("close_approach_date") == F.lit(as_date(day)))
 
 
@@ -89,13 +93,11 @@ SIZE_CLASSES = [("under_140m", 0.14), ("140m_to_1km", 1.0), ("over_1km", None)]
 
 
 def size_class(diameter: Column) -> Column:
-    """The size class of an estimated maximum diameter in km."""
-    expr = None
+    """The size class of an estimated maximum diameter in km; 0 stands for one the feed didn't give."""
+    expr = F.when(F.coalesce(diameter, F.lit(0.0)) == 0, F.lit("unknown"))
     for label, bound in SIZE_CLASSES:
         if bound is None:
             expr = expr.otherwise(F.lit(label))
-        elif expr is None:
-            expr = F.when(diameter < bound, F.lit(label))
         else:
             expr = expr.when(diameter < bound, F.lit(label))
     return expr
@@ -109,6 +111,25 @@ def hazardous_by_size(current: DataFrame) -> DataFrame:
     )
 
 
+def approach_returns(current: DataFrame) -> DataFrame:
+    """Each current approach with the object's previous one at the same body.
+
+    ``days_since`` and ``miss_change_km`` (negative: it came closer) are NULL for the first.
+    An object has one current row a date, so its window holds at most a row per date.
+    """
+    history = Window.partitionBy("neo_id", "orbiting_body").orderBy("close_approach_date")
+    previous = F.lag("close_approach_date").over(history)
+    return current.select(
+        "neo_id",
+        "close_approach_date",
+        "orbiting_body",
+        "miss_distance_km",
+        previous.alias("previous_date"),
+        F.date_diff("close_approach_date", previous).alias("days_since"),
+        (F.col("miss_distance_km") - F.lag("miss_distance_km").over(history)).alias("miss_change_km"),
+    )
+
+
 def count_by_month(current: DataFrame) -> DataFrame:
     """Per month partition: current approaches, current hazardous approaches, distinct objects."""
     return current.groupBy("approach_month").agg(

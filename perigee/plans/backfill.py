@@ -22,15 +22,19 @@ from pyspark.sql import functions as F
 from perigee.fs import path_exists
 from perigee.functions.dates import as_date
 from perigee.operators.quality import day_range, failed_checks
+from perigee.operators.versions import latest_versions
 from perigee.plans.ingest import FailedDaysError, ingest_days
 from perigee.plans.load import check_loaded_days, load_days
 from perigee.schemas import FEED_PAGES, RAW
 from perigee.sources.feed_http import fetch_feed_days
+from perigee.sources.raw import read_raw_days
+from perigee.sources.versions import read_versions
 
 log = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = "day date, stage string, recorded_at timestamp"
 STARTED, LANDED, EMPTY, FAILED, LOADED = "started", "landed", "empty", "failed", "loaded"
+MISSING = "missing"  # no page of the day
 
 
 @dataclass
@@ -48,12 +52,9 @@ class BackfillResult:
 def read_ledger(spark: SparkSession, state_root: str) -> dict[_dt.date, set[str]]:
     """Stages recorded per day. The ledger holds a few rows per day of the range."""
     path = f"{state_root}/ledger"
-    try:
-        rows = spark.read.schema(LEDGER_SCHEMA).parquet(path).select("day", "stage").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
+    if not path_exists(spark, path):
+        return {}
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(path).select("day", "stage").distinct().collect()
     stages: dict[_dt.date, set[str]] = {}
     for row in rows:
         stages.setdefault(row["day"], set()).add(row["stage"])
@@ -152,12 +153,12 @@ def backfill(
     finished = True
     for first, last in chunks(start, end, chunk_days):
         days = _days(first, last)
-        if all(ledger.get(d, set()) & {LOADED, EMPTY, FAILED} for d in days):
+        if all(ledger.get(d, set()) & {LOADED, EMPTY, FAILED, MISSING} for d in days):
             continue
         if max_chunks is not None and done_chunks >= max_chunks:
             finished = False
             break
-        judged = {LANDED, EMPTY, FAILED}
+        judged = {LANDED, EMPTY, FAILED, MISSING}
         unjudged = [d for d in days if not ledger.get(d, set()) & judged]
         if any(STARTED in ledger.get(d, set()) for d in unjudged):
             found = landed_by_stopped_run(spark, raw_root, state_root, unjudged)
@@ -167,8 +168,9 @@ def backfill(
             _note(spark, state_root, ledger, {STARTED: [d for d in unjudged if STARTED not in ledger.get(d, set())]})
             wanted = pages if len(unjudged) == len(days) else pages.where(F.col("feed_date").isin(unjudged))
             result = ingest_days(wanted, raw_root, first, last, strict=False)
-            unseen = set(unjudged) - set(result.landed) - set(result.failed)
-            _note(spark, state_root, ledger, {LANDED: result.landed, EMPTY: sorted(unseen), FAILED: result.failed})
+            unseen = set(unjudged) - set(result.landed) - set(result.failed) - set(result.empty)
+            outcomes = {LANDED: result.landed, EMPTY: result.empty, FAILED: result.failed, MISSING: sorted(unseen)}
+            _note(spark, state_root, ledger, outcomes)
         to_load = [d for d in days if LANDED in ledger.get(d, set()) and LOADED not in ledger.get(d, set())]
         if to_load:
             # Days landed by an earlier run may have been appended in part when that run stopped.
@@ -184,7 +186,7 @@ def backfill(
     outcome = BackfillResult(finished=finished)
     outcome.landed = sorted(d for d, s in in_range.items() if LANDED in s)
     outcome.loaded = sorted(d for d, s in in_range.items() if LOADED in s)
-    outcome.empty = sorted(d for d, s in in_range.items() if EMPTY in s)
+    outcome.empty = sorted(d for d, s in in_range.items() if s & {EMPTY, MISSING})
     outcome.failed = sorted(d for d, s in in_range.items() if FAILED in s)
     if finished and outcome.loaded:
         loaded = spark.createDataFrame([(d,) for d in outcome.loaded], "feed_date date")
@@ -198,6 +200,31 @@ def backfill(
     return outcome
 
 
+def day_outcomes(spark: SparkSession, raw_root: str, table_root: str, state_root: str, start, end) -> DataFrame:
+    """Per feed day of a backfill, finished or stopped: how far it came and how many rows it gave.
+
+    ``outcome`` is missing (no page, or not reached yet), failed, empty, landed or loaded;
+    ``rows_landed`` and ``rows_current`` are the day's raw rows and current rows.
+    """
+    order = (LOADED, LANDED, EMPTY, FAILED)
+    ledger = read_ledger(spark, state_root)
+    stages = [(day, next((s for s in order if s in done), MISSING)) for day, done in ledger.items()]
+    days = day_range(spark, start, end, "feed_date").join(
+        spark.createDataFrame(stages, "feed_date date, outcome string"), "feed_date", "left"
+    )
+    for root, rows, name in (
+        (raw_root, lambda: read_raw_days(spark, raw_root, start, end), "rows_landed"),
+        (table_root, lambda: latest_versions(read_versions(spark, table_root)), "rows_current"),
+    ):
+        if path_exists(spark, root):
+            days = days.join(rows().groupBy("feed_date").agg(F.count("*").alias(name)), "feed_date", "left")
+        else:
+            days = days.withColumn(name, F.lit(0))
+    landed = F.col("outcome").isin(LANDED, LOADED)
+    counts = [F.when(landed, F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c) for c in ("rows_landed", "rows_current")]
+    return days.select("feed_date", F.coalesce("outcome", F.lit(MISSING)).alias("outcome"), *counts)
+
+
 def backfill_from_feed(
     spark: SparkSession,
     transport,

@@ -80,7 +80,20 @@ VERSIONED = StructType(
 RAW_COLUMNS = RAW.fieldNames()
 VERSIONED_COLUMNS = VERSIONED.fieldNames()
 
+FEED_FETCHES = StructType(
+    [
+        StructField("fetch_id", LongType()),
+        StructField("run_id", LongType()),
+        StructField("attempt", IntegerType()),
+        StructField("feed_date", DateType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("http_status", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "feed_fetches": FEED_FETCHES,
     "feed_pages": FEED_PAGES,
     "raw_approaches": RAW,
     "approach_versions": VERSIONED,

@@ -10,6 +10,7 @@ no body, which ingest then fails as a whole day.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import json
 import os
 import time
@@ -46,7 +47,7 @@ def http_transport(
                 return resp.status, resp.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", "replace"), f"HTTP {exc.code}"
-        except (TimeoutError, urllib.error.URLError, OSError) as exc:
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:  # also timeouts and cut-off bodies
             return None, "", f"{type(exc).__name__}: {exc}"
 
     def fetch(day: str):

@@ -38,3 +38,7 @@ def raw_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approach_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "approach_versions")
+
+
+def feed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_fetches")
