@@ -3,18 +3,25 @@
     python -m perigee list
     python -m perigee run closest_hazardous_report --data-dir /data --param start=2025-05-19 --show 20
     python -m perigee run current_view --data-dir /data --output /out/current --format parquet
+    FEED_API_KEY=... python -m perigee daily --url https://feed.example/v1/feed --root /warehouse --start 2026-05-19
 
 Every job of ``perigee.jobs`` takes a session and a data folder; ``--param``
 sets its other keyword arguments (text values, as the job accepts them).
+``daily`` fetches, lands, loads and checks one feed day, or every day to ``--end``;
+run again, it goes on where it stopped.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from perigee.jobs import feed, raw, reports, warehouse
+from perigee.plans.backfill import backfill_from_feed
+from perigee.plans.ingest import FailedDaysError
+from perigee.sources.feed_http import http_transport
 
 MODULES = (raw, feed, reports, warehouse)
 
@@ -40,6 +47,27 @@ def _params(pairs: list[str]) -> dict:
     return out
 
 
+def run_daily(args) -> int:
+    """Fetch, land, load and check the days asked for; 1 if a day failed or holds too few rows."""
+    from perigee.session import build_session
+
+    end = args.end or args.start
+    state = f"{args.root}/state/{args.start}_{end}"
+    spark = build_session(app_name="perigee-daily", master=args.master)
+    transport = http_transport(args.url, os.environ["FEED_API_KEY"])
+    try:
+        result = backfill_from_feed(
+            spark, transport, args.start, end, f"{args.root}/raw", f"{args.root}/approach_versions", state
+        )
+    except FailedDaysError as failure:
+        print(failure, file=sys.stderr)
+        return 1
+    for message in result.check_failures:
+        print(message, file=sys.stderr)
+    print(f"loaded {len(result.loaded)} day(s), {len(result.empty)} without objects")
+    return int(bool(result.check_failures))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="perigee")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,7 +80,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
+    daily = sub.add_parser("daily", help="fetch, land, load and check feed days")
+    daily.add_argument("--url", required=True)
+    daily.add_argument("--root", required=True, help="folder of the raw days, the versioned table and the state")
+    daily.add_argument("--start", required=True, help="feed day, yyyy-MM-dd")
+    daily.add_argument("--end", help="last feed day (default: the first)")
+    daily.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.command == "daily":
+        return run_daily(args)
 
     jobs = available_jobs()
     if args.command == "list":
