@@ -115,14 +115,15 @@ def link_vectors(
     compared exactly. Buckets of over ``cell_rows`` classes are cut into parts,
     each pair of which is a cell of its own, so no task has to hold a whole one.
 
-    ``vectors`` has a unique integer ``vec_id`` and an array ``embedding`` of
+    ``vectors`` has an integer ``vec_id`` and an array ``embedding`` of
     float or double. Returns ``vec_id``, ``n_links`` (other vectors linked
     directly, copies included) and ``component_id``, the smallest ``vec_id`` that
     links reach. Vectors that are null, zero, empty or hold a null or non-finite
-    component link with nothing; nor do vectors of different lengths.
+    component link with nothing; nor do vectors of different lengths, or without a
+    ``vec_id``. Repeated rows are vectors of their own, linked with each other.
     """
     key = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
-    keyed = vectors.select("vec_id", "embedding", F.when(F.expr(USABLE.format("embedding")), key).alias("key"))
+    keyed = vectors.select("vec_id", "embedding", F.when(F.expr("vec_id IS NOT NULL AND " + USABLE.format("embedding")), key).alias("key"))
     classes = store(
         keyed.where("key IS NOT NULL")
         .groupBy("key")

@@ -49,7 +49,7 @@ def archived_pages(spark: SparkSession, data_dir: str, date: str = "2026-01-01T0
     warc.write_captures(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path, date)
     captures = warc.assemble(warc.read_records(spark, path))
     return captures.select(
-        F.regexp_extract(F.col("metadata")[0]["text"], r"captureId: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract(F.col("metadata")[0]["text"], r"captureId: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         F.col("payload_sha256").alias("payload_digest"),
         F.col("type").alias("record_type"),

@@ -135,5 +135,5 @@ def language(model: LanguageModel, docs: DataFrame, text: str = "text") -> Colum
 
 
 def held_out() -> Column:
-    """True for the fifth of the documents, by ``doc_id``, from which nothing is learned."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """True for the fifth of the documents, by ``doc_id``, from which nothing is learned, and for those without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))

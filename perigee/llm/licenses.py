@@ -125,7 +125,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     template as zstandard dictionary; ``scan_block`` says what confirms a notice.
     Returns a row per notice: ``doc_id``, ``line`` (from 0), ``license`` (SPDX
     identifier), ``saved``, ``missing`` and ``added`` (differing words) and
-    ``notice``, the line. Documents without a notice, null and empty texts have no row.
+    ``notice``, the line. Documents without a notice, null and empty texts have no row;
+    repeated rows repeat their notices.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perigee.llm.tables import store
+from perigee.llm.tables import for_each_row, store
 
 
 def _line_keys(texts: pa.Array, min_chars: int) -> pa.Array:
@@ -50,8 +50,13 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
     Returns the columns of ``docs`` with the new ``text``, ``n_lines`` (before)
     and ``n_dropped``. A null or empty text is one empty line; a document that
-    loses every line has an empty text. ``doc_id`` must be unique.
+    loses every line has an empty text. Rows whose ``doc_id`` is null or repeats are
+    documents of their own.
     """
+    return for_each_row(docs, lambda rows: _drop_shared_lines(rows, min_chars, min_docs))
+
+
+def _drop_shared_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     keys = F.arrow_udf(
         lambda texts: _line_keys(texts, min_chars), "array<struct<line:int,key:binary,again:boolean>>"
     )

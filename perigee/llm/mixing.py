@@ -72,8 +72,8 @@ def mix(
     ``taken`` (words, repeats counted) and ``spans``, the runs of words taken as
     (first, end) with the end excluded; a whole copy is (0, size). A null text
     has size 0 and no spans. The same documents give the same mix again.
-    ``doc_id`` must be unique. Only a row per source, or per shard of one source,
-    ever meets in one task.
+    Rows that repeat a ``doc_id``, or have none, are mixed like any others. Only a row
+    per source, or per shard of one source, ever meets in one task.
     """
     sized = store(
         docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
@@ -112,7 +112,8 @@ def mix(
         .applyInPandas(quotas, "source string, shard long, shard_size long, blocks long, quota long")
         .select(F.col("source").alias("own"), F.col("shard").alias("own_shard"), "shard_size", "quota")
     )
-    before = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     laid = (
         dealt.withColumn("begin", F.sum("size").over(before) - F.col("size"))
         .join(cells, F.expr("source <=> own AND shard = own_shard"))
@@ -163,6 +164,7 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents of a mix, with the columns of ``docs``: a row for every span taken.
 
     Whole copies keep their text as it is; elsewhere ``text`` is cut to the span.
+    ``doc_id`` must be unique in ``docs``; ``tables.for_each_row`` sees to that.
     """
     spans = mixed.select(F.col("doc_id").alias("taken_id"), "size", F.inline("spans"))
     whole = F.expr("taken.first = 0 AND taken.end = taken.size")

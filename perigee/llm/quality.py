@@ -94,7 +94,7 @@ def _estimates(moments: DataFrame, inflate: float) -> DataFrame:
 def robust_distances(points: DataFrame, core: float = 0.75, steps: int = 4) -> DataFrame:
     """Squared Mahalanobis distances from minimum-covariance-determinant estimates.
 
-    ``points`` has ``cluster`` and ``x``, an array of the FEATURES. Starting at the
+    ``points`` has ``cluster`` and ``x``, an array of the FEATURES, among its columns. Starting at the
     medians, each concentration step takes the ``core`` share of a cluster's
     points with the smallest distances and computes mean and covariance from
     these anew, which never raises the determinant. Every step is an aggregation
@@ -139,7 +139,8 @@ def judge_quality(docs: DataFrame, tail: float = 1e-6, least_docs: int = 100) ->
     of those all together.
 
     Returns ``doc_id``, the STATISTICS, ``base_failed``, ``distance`` (null if
-    ``base_failed``) and ``kept``. A null text is an empty one. ``doc_id`` must be unique.
+    ``base_failed``) and ``kept``. A null text is an empty one, and null is a language or
+    source like any other. There is a row for every row of ``docs``, whatever its ``doc_id``.
     """
 
     def statistics(texts: pa.Array) -> pa.Array:
@@ -159,14 +160,9 @@ def judge_quality(docs: DataFrame, tail: float = 1e-6, least_docs: int = 100) ->
     small = pairs.where(F.col("n") < least_docs)
     langs = small.groupBy("lang").agg(F.sum("n").alias("total")).withColumn("name", F.when(F.col("total") >= least_docs, F.col("lang")).otherwise("{}"))
     clusters = store(alone.union(small.join(langs, "lang").select("both", "name")), "clusters")
-    points = store(
-        sound.join(clusters, "both").select("doc_id", "cluster", F.array(*map(F.expr, FEATURES)).alias("x")), "points"
-    )
-    judged = robust_distances(points).select(F.col("doc_id").alias("judged"), "distance")
-    return counted.join(judged, F.expr("doc_id = judged"), "left").select(
-        "doc_id",
-        *STATISTICS,
-        "base_failed",
-        "distance",
-        (~F.col("base_failed") & (F.col("distance") <= chi_square_limit(tail, len(FEATURES)))).alias("kept"),
-    )
+    points = store(sound.join(clusters, "both").select("doc_id", *STATISTICS, "base_failed", "cluster"), "points")
+    judged = robust_distances(points.withColumn("x", F.array(*map(F.expr, FEATURES))))
+    failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
+    columns = ["doc_id", *STATISTICS, "base_failed", "distance"]
+    kept = F.coalesce(F.col("distance") <= chi_square_limit(tail, len(FEATURES)), F.lit(False))
+    return judged.select(*columns).union(failed.select(*columns)).withColumn("kept", kept)

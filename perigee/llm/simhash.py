@@ -95,8 +95,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
 
     Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the
     smallest ``doc_id`` of the group. Texts that are null, empty or without
-    words have fingerprint 0 and are grouped like any other. ``doc_id`` must be
-    a unique integer.
+    words have fingerprint 0 and are grouped like any other. ``doc_id`` is an
+    integer; repeated rows have a row each, and a group without any id has a null one.
     """
     if distance not in (1, 2, 3):
         raise ValueError("distance must be 1, 2 or 3")

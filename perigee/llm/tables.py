@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,24 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def for_each_row(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)``, for a change that tells rows apart by their ``doc_id`` and returns that column.
+
+    Where ids are null or repeat, every row is a document of its own: the change
+    sees new ids in the order of the old ones (null first), which then come back.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return change(docs)
+    given = "given_id"
+    while given in docs.columns:
+        given += "_"
+    ordered = docs.withColumn(given, F.col("doc_id")).orderBy("doc_id", F.xxhash64("text"))
+    numbered = store(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+    changed = change(numbered)
+    names = [c for c in changed.columns if c != given]
+    return changed.select(*(F.col(given).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in names))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut rows sorted by their first column anew, so that all rows of a value are in one batch."""
     held = []

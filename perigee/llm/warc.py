@@ -41,13 +41,13 @@ def _record(kind: Column | str, urn: Column, headers: list[tuple[str, Column]],
 def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 100, file_records: int = 60_000) -> None:
     """Write each capture to gzipped archives under ``path``: a response or revisit, a request and a metadata record.
 
-    ``captures`` has ``id`` (unique), ``url`` and ``payload`` (text; null is
-    empty). Of captures with equal payloads of at least ``min_bytes`` bytes, the
+    ``captures`` has ``id``, ``url`` and ``payload`` (text; null is empty). Of captures with equal payloads of at least ``min_bytes`` bytes, the
     one with the smallest id is the response and the others are revisits that
     refer to it. ``date`` is the records' date, as in 2026-01-31T12:00:00Z.
     Control characters and spaces are left out of URLs; where nothing is left
-    the target is the capture's own URN. Each task writes files of at most
-    ``file_records`` records.
+    the target is the capture's own URN. A null id is written as an empty one and
+    never revisits. Captures that repeat an id each have their records, which
+    then share record ids. Each task writes files of at most ``file_records`` records.
     """
     payload = F.coalesce("payload", F.lit(""))
     digest = F.sha2(payload, 256)
@@ -66,8 +66,9 @@ def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 1
         .withColumn("original", F.when(F.col("first_id") != F.col("id"), F.col("first_id")))
     )
     revisit = F.col("original").isNotNull()
-    urn, response = F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), record_urn(F.col("id"), "response")
-    target = F.when(F.length(urn) > 0, urn).otherwise(F.concat(F.lit("urn:capture:"), F.col("id").cast("string")))
+    own_id = F.coalesce(F.col("id").cast("string"), F.lit(""))
+    urn, response = F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), record_urn(own_id, "response")
+    target = F.when(F.length(urn) > 0, urn).otherwise(F.concat(F.lit("urn:capture:"), own_id))
     shared = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", target)]
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -90,15 +91,15 @@ def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 1
         ),
         _record(
             "request",
-            record_urn(F.col("id"), "request"),
+            record_urn(own_id, "request"),
             [*shared, ("Content-Type", F.lit("application/http; msgtype=request")), ("WARC-Concurrent-To", response)],
             F.concat(F.lit("GET "), target, F.lit(f" HTTP/1.1{END}")),
         ),
         _record(
             "metadata",
-            record_urn(F.col("id"), "metadata"),
+            record_urn(own_id, "metadata"),
             [*shared, ("Content-Type", F.lit("application/warc-fields")), ("WARC-Concurrent-To", response)],
-            F.concat(F.lit("captureId: "), F.col("id").cast("string"), F.lit("\r\n")),
+            F.concat(F.lit("captureId: "), own_id, F.lit("\r\n")),
         ),
     )
     (

@@ -33,3 +33,10 @@ TEXTS = [
     "the quick brown fox jumps over the lazy dog and runs away from it " * 3000,
     "a\x0bb\x0cc\x1fd\x85e f " * 20,
 ]
+
+
+def repeated(spark):
+    """The made-up documents, some of them twice, and some without an id, language or source."""
+    docs = documents(spark, TEXTS, langs=("en", None), sources=("a", None, "b"))
+    nameless = docs.where("doc_id % 2 = 1").selectExpr("CAST(NULL AS long) AS doc_id", *docs.columns[1:])
+    return docs.union(docs.where("doc_id > 4")).union(nameless)
