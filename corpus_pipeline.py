@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages that each keep a table.
 
 ``STAGES`` lists them in order. A stage takes ``(spark, docs, data_dir)`` and returns
-a DataFrame; all but the last return the columns of ``docs``.
+a DataFrame; all but the last return the columns of ``docs``. Any column may hold
+nulls. Rows whose ``doc_id`` is null or repeats are documents of their own.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from perigee.llm import language, lines, mixing, packing, simhash
 from perigee.llm.jobs import tokenizer_file
-from perigee.llm.tables import store
+from perigee.llm.tables import for_each_row, store
 
 
 def _with_columns_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -34,13 +35,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, that with the smallest id."""
-    kept = simhash.simhash_groups(docs, shingle=3, distance=3).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*(f"`{c}`" for c in docs.columns))
+
+    def first_of_groups(rows: DataFrame) -> DataFrame:
+        kept = simhash.simhash_groups(rows, shingle=3, distance=3).where("doc_id = component_id")
+        return rows.join(kept.select("doc_id"), "doc_id", "left_semi")
+
+    return for_each_row(docs, first_of_groups).select(*(f"`{c}`" for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take from each source what its weight asks for: a row for every copy or part of a document."""
-    return _with_columns_of(mixing.mixed_documents(docs, mixing.mix(docs)), docs)
+    mixed = for_each_row(docs, lambda rows: mixing.mixed_documents(rows, mixing.mix(rows)))
+    return _with_columns_of(mixed, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
