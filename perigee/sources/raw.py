@@ -39,7 +39,7 @@ def read_day_files(spark: SparkSession, root: str, start, end) -> DataFrame:
 
     Only the files of the requested days are opened; days without a file are
     skipped. The day is not stored in such files, so ``feed_date`` comes from
-    each file's path.
+    each file's path. A day that Spark wrote is a folder of that name.
     """
     first, last = as_date(start), as_date(end)
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -49,7 +49,7 @@ def read_day_files(spark: SparkSession, root: str, start, end) -> DataFrame:
     if not present:
         return spark.createDataFrame([], RAW)
     df = spark.read.schema(StructType(columns)).parquet(*present)
-    day = F.regexp_extract(F.input_file_name(), r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet$", 1)
+    day = F.regexp_extract(F.input_file_name(), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})\.parquet(?:/[^/]*)?$", 1)
     return df.withColumn("feed_date", F.to_date(day, "yyyy-MM-dd")).select(*RAW_COLUMNS)
 
 
