@@ -114,7 +114,10 @@ def robust_distances(points: DataFrame, core: float = 0.75, steps: int = 4) -> D
     estimates = _estimates(medians.withColumn("products", still), inflate)
     for _ in range(steps):
         near = measured(estimates)
-        edge = near.groupBy(F.col("cluster").alias("own")).agg(F.percentile_approx("distance", core, 1000).alias("edge"))
+        # Stored, the edges have a known size: a row per cluster, which spares the points a shuffle.
+        edge = store(
+            near.groupBy(F.col("cluster").alias("own")).agg(F.percentile_approx("distance", core, 1000).alias("edge")), "edges"
+        )
         moments = (
             near.join(edge, F.expr("cluster = own"))
             .where("distance <= edge")
