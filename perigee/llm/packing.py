@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,10 +12,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-#: Text is split into these pieces before byte pairs are merged (the public GPT-2 pattern).
+#: Text is split into these pieces before byte pairs are merged (the public GPT-2 pattern; white
+#: space at the end has an alternative of its own, which needs no backtracking).
 SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 )
+#: White space in runs of this many characters is cut off before the pattern sees it.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_RUN},}}")
 
 
 class OpenWindows:
@@ -85,6 +90,19 @@ def _encoder(vocabulary: dict[str, int]):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _token_ids(encoder, text: str) -> np.ndarray:
+    """The ids of a text. Very long runs of white space, for which the pattern's
+    backtracking runs out of stack, are cut where the pattern would cut them: before
+    their last character, which belongs to what follows.
+    """
+    cuts = [0]
+    if len(text) >= LONG_RUN:
+        for run in LONG_SPACE.finditer(text):
+            cuts += [run.start(), run.end() - (run.end() < len(text))]
+    parts = [encoder.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    return np.concatenate(parts)
+
+
 def pack(
     docs: DataFrame,
     tokenizer_file: str,
@@ -148,8 +166,7 @@ def pack(
         for batch in batches:
             begin = 0
             for at, text in enumerate(batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                texts.append(np.append(ids, end_id).astype("<u4"))
+                texts.append(np.append(_token_ids(encoder, text.as_py() or ""), end_id).astype("<u4"))
                 held += len(texts[-1])
                 if held >= block_tokens:
                     keys.append(batch.column(0).slice(begin, at + 1 - begin))
