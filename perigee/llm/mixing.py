@@ -94,12 +94,14 @@ def mix(
 
     sources = store(
         sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
         .groupBy()
-        .applyInPandas(plan, "source string, source_size long, target double, blocks long"),
+        .applyInPandas(plan, "source string, source_size long, docs long, target double, blocks long"),
         "targets",
     )
-    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words)))
+    # Each document counts as a word more, so that empty ones fill no shard without limit.
+    shards = F.ceil((F.col("source_size") + F.col("docs")) / shard_words)
+    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), shards)
     dealt = (
         sized.join(sources.withColumnRenamed("source", "own"), F.expr("source <=> own"))
         .drop("own")
