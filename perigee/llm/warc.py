@@ -38,7 +38,7 @@ def _record(kind: Column | str, urn: Column, headers: list[tuple[str, Column]],
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(END), block)
 
 
-def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 100, file_records: int = 60_000) -> None:
+def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 100, file_records: int = 15_000) -> None:
     """Write each capture to gzipped archives under ``path``: a response or revisit, a request and a metadata record.
 
     ``captures`` has ``id``, ``url`` and ``payload`` (text; null is empty). Of captures with equal payloads of at least ``min_bytes`` bytes, the
@@ -47,7 +47,8 @@ def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 1
     Control characters and spaces are left out of URLs; where nothing is left
     the target is the capture's own URN. A null id is written as an empty one and
     never revisits. Captures that repeat an id each have their records, which
-    then share record ids. Each task writes files of at most ``file_records`` records.
+    then share record ids. Each task writes files of at most ``file_records`` records,
+    since ``read_records`` holds a packed file in memory.
     """
     payload = F.coalesce("payload", F.lit(""))
     digest = F.sha2(payload, 256)
