@@ -37,8 +37,10 @@ def finish_replacement(spark: SparkSession, table_root: str, staging_root: str)
 
 
 def _stage_and_replace(spark: SparkSession, rows: DataFrame, table_root: str, staging_root: str) -> None:
+    # Replaces the whole folder whatever the session says: months and markers of an earlier use must go.
     (
         rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("approach_month")
         .parquet(staging_root)
     )

@@ -149,3 +149,19 @@ def test_day_broken_by_a_later_run_is_left_out(spark, scratch):
     page_streams.ingest_stream(*args)
     ingest_days(pages.union(broken), f"{scratch}/batch", strict=False)
     assert same_multiset(page_streams.landed_days(spark, *args[2:]), read_raw_days(spark, f"{scratch}/batch"))
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_staging_folder_serves_one_replacement_after_another(spark, scratch, mode):
+    versions = approach_versions(spark, SMALL)
+    root, staging = f"{scratch}/t", f"{scratch}/staging"
+    current = latest_versions(versions)
+    append_versions(current.where("approach_month % 4 = 0"), root)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        for rest in (1, 2, 3):
+            maintenance.upsert_current(spark, root, current.where(f"approach_month % 4 = {rest}"), staging)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert same_multiset(read_versions(spark, root), current)
