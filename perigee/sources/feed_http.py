@@ -72,7 +72,8 @@ def archive_transport(folder: str) -> Transport:
     """Replay saved responses: ``folder/day=yyyy-MM-dd/*`` holds the body of that day.
 
     Reads a folder every executor can reach as a local path (a shared mount).
-    A missing day answers 404.
+    A missing day answers 404. A day with several saved responses fails, since
+    nothing says which of them holds.
     """
 
     def fetch(day: str):
@@ -81,6 +82,8 @@ def archive_transport(folder: str) -> Transport:
             names = sorted(n for n in os.listdir(day_dir) if not n.startswith((".", "_")))
         except FileNotFoundError:
             return 404, json.dumps({"error": "not archived"}), "HTTP 404"
+        if len(names) != 1:
+            return None, "", f"{len(names)} saved responses"
         with open(os.path.join(day_dir, names[0]), encoding="utf-8") as handle:
             return 200, handle.read(), None
 

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import json
+import os
 import uuid
 
 from pyspark.sql import functions as F
 
-from perigee.sources.feed_http import fetch_feed_days
+from perigee.sources.feed_http import archive_transport, fetch_feed_days
 from perigee.sources.jdbc import read_jdbc, write_jdbc
 from perigee.sources.tables import approach_versions
 from tests.compare import same_multiset
@@ -89,3 +90,16 @@ def test_load_counts_appended_rows(spark, scratch, data_dir):
     assert result.rows_appended == read_versions(spark, f"{scratch}/t").count() > 0
     counts = spark.read.parquet(f"{scratch}/counts")
     assert counts.count() == 31 and {r._version for r in counts.collect()} == {1799557200}
+
+
+def test_archived_days_answer_with_their_one_response(scratch):
+    # Made-up responses: one on the first day, two on the second, none on the third.
+    for name in ("day=2026-01-01/a", "day=2026-01-02/a", "day=2026-01-02/b", "day=2026-01-01/_SUCCESS"):
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("{}")
+    fetch = archive_transport(scratch)
+    assert fetch("2026-01-01") == (200, "{}", None)
+    assert fetch("2026-01-02") == (None, "", "2 saved responses")
+    assert fetch("2026-01-03")[0] == 404
