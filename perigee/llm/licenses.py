@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
-from functools import cache
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,90 +55,168 @@ TEMPLATES = {
     ),
 }
 
-#: Only blocks with one of these can hold a notice; every template has one.
-HINT = re.compile(r"(?i)licen[sc]|permi(?:ssion|tted)|redistribut")
 #: Words that tell one license from another; they must agree exactly.
 TELLING = re.compile(
-    r"[0-9].*|v|any|later|apache|bsd|mit|mozilla|gnu|lesser|affero|general|public|cc|by|nc|sa|nd|"
+    r"[0-9].*|version|any|later|apache|bsd|mit|mozilla|gnu|lesser|affero|general|public|cc|by|nc|sa|nd|"
     r"creative|commons|attribution|noncommercial|sharealike|noderivatives|clause"
 )
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
+#: The part of a template's words that may be missing or added in a notice.
+MOST_CHANGED = 0.2
 FOUND = "array<struct<line:int,license:string,saved:double,missing:array<string>,added:array<string>,notice:string>>"
 
 
-@cache
-def _templates(level: int = 3) -> list[tuple[str, int, list[str], zstandard.ZstdCompressor]]:
-    """Per template its license, its bytes, its words and a compressor that has it as raw dictionary."""
-    return [
-        (
-            name,
-            len(text.encode()),
-            [w.lower() for w in WORD.findall(text)],
-            zstandard.ZstdCompressor(
-                level=level,
-                dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            ),
-        )
-        for name, texts in TEMPLATES.items()
-        for text in texts
-    ]
-
-
-def wording_differences(words: list[str], template: list[str]) -> tuple[list[str], list[str]]:
-    """The template's words that a block lacks, and the words that it has among the others.
-
-    The notice is looked for around the longest run of words that both share.
+def plain_word(word: str) -> str:
+    """A word as it is compared: licence is license, v is version, and 2.0 is 2."""
+    word = word.lower().replace("licenc", "licens")
+    return "version" if word == "v" else re.sub(r"(?:\.0+)+$", "", word)
+
+
+@dataclass(frozen=True)
+class Template:
+    """A notice's usual wording. Up to ``changes`` of its words may be missing or added."""
+
+    license: str
+    words: tuple[str, ...]
+    changes: int
+
+    @property
+    def pairs(self) -> list[tuple[str, str]]:
+        return list(zip(self.words, self.words[1:]))
+
+
+def _template(name: str, text: str) -> Template:
+    words = tuple(map(plain_word, WORD.findall(text)))
+    return Template(name, words, int(MOST_CHANGED * len(words)))
+
+
+KNOWN = [_template(name, text) for name, texts in TEMPLATES.items() for text in texts]
+#: Where each pair of neighbouring words stands: (number of the template, place in it).
+PLACES: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
+for _number, _known in enumerate(KNOWN):
+    for _place, _pair in enumerate(_known.pairs):
+        PLACES[_pair].append((_number, _place))
+
+
+def _hint() -> re.Pattern:
+    """Matches every text with a notice.
+
+    A changed word breaks two pairs of neighbouring words at most, so of any
+    ``2 * changes + 1`` pairs of a template one is whole. The longest are the rarest.
+    """
+
+    def spelled(word: str) -> str:
+        if word[0].isdigit():
+            return re.escape(word) + r"(?:\.0+)*"
+        return "v(?:ersion)?" if word == "version" else word.replace("licens", "licen[sc]")
+
+    pairs = set()
+    for known in KNOWN:
+        longest = sorted(set(known.pairs), key=lambda pair: (-len("".join(pair)), pair))
+        pairs.update(longest[: 2 * known.changes + 1])
+    return re.compile("|".join(rf"{spelled(a)}[\W\d_]*{spelled(b)}" for a, b in sorted(pairs)), re.IGNORECASE)
+
+
+#: Only texts that match can hold a notice.
+HINT = _hint()
+
+
+def _blocks(words: list[str]) -> Iterator[tuple[Template, int, int]]:
+    """Every stretch of words, little longer than a template, that has enough of its pairs in about their places."""
+    starts = defaultdict(list)
+    for at, pair in enumerate(zip(words, words[1:])):
+        for number, place in PLACES.get(pair, ()):
+            starts[number].append(at - place)
+    for number, own in starts.items():
+        known = KNOWN[number]
+        own.sort()
+        slack, others, last = known.changes, len(known.pairs) - 2 * known.changes - 1, None
+        for start, end in zip(own, own[others:]):
+            if end - start <= slack and (last is None or start > last + slack):
+                last = start
+                yield known, max(0, start - slack), start + len(known.words) + 3 * slack
+
+
+def wording_differences(words: list[str], template: tuple[str, ...]) -> tuple[int, int, list[str], list[str]]:
+    """Where the words come closest to the template, and how they differ from it there.
+
+    Returns the first word of the notice, the one after its last, the template's words that it lacks and those
+    that it has besides. Of all alignments this has the fewest changes, and telling words change last.
     """
-    run = SequenceMatcher(None, words, template, autojunk=False).find_longest_match()
-    start = max(0, run.a - run.b)
-    words = words[start : run.a - run.b + len(template) + len(template) // 5 + 1]
-    shared = [b for b in SequenceMatcher(None, words, template, autojunk=False).get_matching_blocks() if b.size]
-    in_template = {j for b in shared for j in range(b.b, b.b + b.size)}
-    in_words = {i for b in shared for i in range(b.a, b.a + b.size)}
-    missing = [w for j, w in enumerate(template) if j not in in_template]
-    between = range(min(in_words), max(in_words)) if in_words else ()
-    return missing, [words[i] for i in between if i not in in_words]
-
-
-def scan_block(block: str, least_saved: float = 0.4, most_changed: float = 0.2) -> tuple | None:
-    """The license whose notice a block holds: (license, saved, missing words, added words), or None.
-
-    Templates are ranked by the bytes that they save as a dictionary, as a part of
-    their own length. The first one whose wording differs in at most
-    ``most_changed`` of its words, and in no word that tells licenses apart, wins.
+    price = {w: 1000 if TELLING.fullmatch(w) else 1 for w in {*words, *template}}
+    rows = [[0] * (len(words) + 1)]
+    for word in template:
+        before, lacking = rows[-1], price[word]
+        row = [before[0] + lacking]
+        for i, own in enumerate(words):
+            best = min(before[i + 1] + lacking, row[i] + price[own])
+            row.append(min(best, before[i]) if own == word else best)
+        rows.append(row)
+    i, j = rows[-1].index(min(rows[-1])), len(template)
+    end, missing, added = i, [], []
+    while j:
+        if i and words[i - 1] == template[j - 1] and rows[j][i] == rows[j - 1][i - 1]:
+            i, j = i - 1, j - 1
+        elif rows[j][i] == rows[j - 1][i] + price[template[j - 1]]:
+            j -= 1
+            missing.append(template[j])
+        else:
+            i -= 1
+            added.append(words[i])
+    return i, end, missing[::-1], added[::-1]
+
+
+def saved_bytes(words: list[str], template: tuple[str, ...], level: int = 3) -> int:
+    """The bytes that the template saves as zstandard dictionary when the words are compressed."""
+    data, known = " ".join(words).encode(), " ".join(template).encode()
+    dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    alone = zstandard.ZstdCompressor(level=level).compress(data)
+    return len(alone) - len(zstandard.ZstdCompressor(level=level, dict_data=dictionary).compress(data))
+
+
+def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str]]]:
+    """Every license notice in a text: (start, end, license, saved, missing words, added words).
+
+    A notice's wording differs from a template's in at most MOST_CHANGED of its words, and in no
+    word that tells licenses apart. Where several templates fit, the one that saves the most bytes as a
+    dictionary wins. ``saved`` is these bytes as a part of the template's.
     """
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
-    saved = [((alone - len(c.compress(data))) / size, name, words) for name, size, words, c in _templates()]
-    block_words = [w.lower() for w in WORD.findall(block)]
-    for part, name, words in sorted(saved, key=lambda x: (-x[0], x[1])):
-        if part < least_saved:
-            return None
-        missing, added = wording_differences(block_words, words)
-        if len(missing) + len(added) <= most_changed * len(words) and not any(map(TELLING.fullmatch, missing + added)):
-            return name, part, missing, added
-    return None
+    spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    words = [plain_word(text[a:b]) for a, b in spans]
+    fitting = []
+    for known, start, end in _blocks(words):
+        first, last, missing, added = wording_differences(words[start:end], known.words)
+        if len(missing) + len(added) <= known.changes and not any(map(TELLING.fullmatch, missing + added)):
+            first, last = start + first, start + last
+            saved = saved_bytes(words[first:last], known.words)
+            fitting.append((-saved, first, last, known.license, saved / len(" ".join(known.words)), missing, added))
+    notices, taken = [], set()
+    for _, first, last, *rest in sorted(fitting):
+        if taken.isdisjoint(range(first, last)):
+            taken.update(range(first, last))
+            notices.append((spans[first][0], spans[last - 1][1], *rest))
+    return sorted(notices)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Every license notice in the lines of the documents' whole texts.
 
-    A line that speaks of licenses or permissions is compressed alone and with each
-    template as zstandard dictionary; ``scan_block`` says what confirms a notice.
+    Words are compared with the wording of known notices wherever they share enough
+    pairs of neighbouring words; ``scan_text`` says what confirms a notice.
     Returns a row per notice: ``doc_id``, ``line`` (from 0), ``license`` (SPDX
     identifier), ``saved``, ``missing`` and ``added`` (differing words) and
-    ``notice``, the line. Documents without a notice, null and empty texts have no row;
+    ``notice``, its text. Documents without a notice, null and empty texts have no row;
     repeated rows repeat their notices.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         found = []
-        for text in texts.to_pylist():
+        hinted = pc.match_substring_regex(texts, HINT.pattern, ignore_case=True)
+        for text, likely in zip(texts, hinted.to_pylist()):
             own = []
-            if text and HINT.search(text):
-                for at, line in enumerate(text.split("\n")):
-                    if HINT.search(line) and (notice := scan_block(line)):
-                        own.append(dict(zip(("line", "license", "saved", "missing", "added", "notice"), (at, *notice, line))))
+            for at, line in enumerate(text.as_py().split("\n") if likely else ()):
+                for start, end, *notice in scan_text(line):
+                    own.append(dict(zip(("line", "license", "saved", "missing", "added", "notice"), (at, *notice, line[start:end]))))
             found.append(own)
         words = pa.list_(pa.string())
         row = [("line", pa.int32()), ("license", pa.string()), ("saved", pa.float64()), ("missing", words)]

@@ -190,7 +190,30 @@ def test_license_notices_and_their_differences(spark):
 def test_every_license_template_finds_itself():
     for name, texts in licenses.TEMPLATES.items():
         for text in texts:
-            assert licenses.HINT.search(text) and licenses.scan_block(text)[0] == name
+            assert licenses.HINT.search(text) and [notice[2] for notice in licenses.scan_text(text)] == [name]
+
+
+def test_license_notices_inside_long_lines(spark):
+    random.seed(4)
+    notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    plain = [random.choice(("the", "work", "of", "version", "general", "under", f"w{i}")) for i in range(4000)]
+    texts = [" ".join([*plain[: 40 * i], text, *plain[40 * i :]]) for i, (_, text) in enumerate(notices)]
+    found = licenses.find_licenses(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
+def test_license_notices_with_as_many_changed_words_as_allowed():
+    random.seed(6)
+    for known in licenses.KNOWN * 20:
+        words = list(known.words)
+        for _ in range(known.changes):
+            at = random.randrange(len(words) + 1)
+            if random.random() < 0.5 and at < len(words) and not licenses.TELLING.fullmatch(words[at]) and words[at] != "x":
+                del words[at]
+            else:
+                words.insert(at, "x")
+        text = " ".join(["before", *words, "after"])
+        assert licenses.HINT.search(text) and [notice[2] for notice in licenses.scan_text(text)] == [known.license], text
 
 
 @pytest.mark.parametrize(
