@@ -91,7 +91,7 @@ def _estimates(moments: DataFrame, inflate: float) -> DataFrame:
     return store(moments.mapInPandas(invert, "own string, centre array<double>, inverse array<double>"), "estimates")
 
 
-def robust_distances(points: DataFrame, core: float = 0.75, steps: int = 4) -> DataFrame:
+def robust_distances(points: DataFrame, core: float = 0.5, steps: int = 4) -> DataFrame:
     """Squared Mahalanobis distances from minimum-covariance-determinant estimates.
 
     ``points`` has ``cluster`` and ``x``, an array of the FEATURES, among its columns. Starting at the

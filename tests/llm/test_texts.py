@@ -123,6 +123,14 @@ def test_quality_statistics_and_verdicts(spark):
     assert not any(got[i].kept for i in range(len(TEXTS) + 150, len(texts)))
 
 
+def test_quality_rejects_copies_that_are_a_third_of_a_cluster(spark):
+    random.seed(7)
+    clean = [" ".join(f"{random.choice('abcdefgh')}{random.getrandbits(40):x}" for _ in range(random.randint(60, 300))) for _ in range(201)]
+    junk = " ".join(w + "$" for w in words(clean.pop()))  # made up for the test
+    got = by_id(quality.judge_quality(documents(spark, [*clean, *[junk] * 100])))
+    assert [got[i].kept for i in range(300)] == [True] * 200 + [False] * 100
+
+
 def test_chi_square_limits():
     assert quality.chi_square_limit(0.05, 5) == pytest.approx(11.0705, abs=1e-4)
     assert quality.chi_square_share(4.3515, 5) == pytest.approx(0.5, abs=1e-4)
