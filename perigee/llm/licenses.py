@@ -13,52 +13,108 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Public wording of common license notices, by SPDX identifier.
+#: Licenses that a notice names by title, by SPDX identifier.
+TITLES = {
+    "0BSD": ("the Zero-Clause BSD License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal", "the Creative Commons Zero 1.0 License"),
+    "EPL-2.0": ("the Eclipse Public License 2.0", "the Eclipse Public License, Version 2.0"),
+    "ISC": ("the ISC License",),
+    "MIT": ("the MIT License",),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License, Version 2.0"),
+    "Unlicense": ("the Unlicense",),
+}
+for _kind, _long in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _port in {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        TITLES[f"CC-{_kind}-{_version}"] = (
+            f"CC {_kind} {_version}",
+            f"a Creative Commons {_long} {_version} License",
+            f"a Creative Commons {_long} {_version} {_port} License",
+        )
+
+#: Public wording of common license notices, by SPDX identifier (LicenseRef- where SPDX has none).
 TEMPLATES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
+    name: [f"{verb} {title}." for title in titles for verb in ("Licensed under", "Released under", "This work is licensed under")]
+    for name, titles in TITLES.items()
+}
+for _short, _long, _versions in (
+    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+):
+    for _version in _versions:
+        _named = [f"{verb} under the {_long}, version {_version}" for verb in ("Licensed", "Released", "This work is licensed")]
+        _header = (
+            "you can redistribute it and/or modify it under the terms of the "
+            f"{_long} as published by the Free Software Foundation"
+        )
+        TEMPLATES[f"{_short}-{_version}-only"] = [
+            *(f"{text}{end}." for text in _named for end in ("", " only")),
+            f"{_header}, version {_version} of the License.",
+            f"{_header}; version {_version}.",
+        ]
+        TEMPLATES[f"{_short}-{_version}-or-later"] = [
+            *(f"{text} {end}." for text in _named for end in ("or later", "or any later version", "or (at your option) any later version")),
+            f"{_header}, either version {_version} of the License, or (at your option) any later version.",
+            f"{_header}; either version {_version} of the License, or any later version.",
+        ]
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:"
+)
+_BSD_BOTH = (
+    "{} Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. {} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+for _name, _texts in {
+    "0BSD": [f"{_ISC}."],
+    "Apache-2.0": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-    ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "GPL-2.0-only": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "LGPL-3.0-only": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
-    "MIT": (
-        "Released under the MIT License.",
+        "compliance with the License."
+    ],
+    "BSD-2-Clause": [
+        f"{_BSD} {_BSD_BOTH.format(*marks)} This software is provided by the" for marks in (("", ""), ("1.", "2."))
+    ],
+    "BSD-3-Clause": [
+        _BSD,
+        *(
+            f"{_BSD} {_BSD_BOTH.format(*marks)} {third} Neither the name of the copyright holder nor the names of its "
+            "contributors may be used to endorse or promote products derived from this software without specific prior "
+            "written permission."
+            for *marks, third in (("", "", ""), ("1.", "2.", "3."))
+        ),
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+    ],
+    "ISC": [f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
+    "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-}
+        'documentation files (the "Software"), to deal in the Software without restriction'
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}.items():
+    TEMPLATES.setdefault(_name, []).extend(_texts)
 
 #: Words that tell one license from another; they must agree exactly.
 TELLING = re.compile(
     r"[0-9].*|version|any|later|apache|bsd|mit|mozilla|gnu|lesser|affero|general|public|cc|by|nc|sa|nd|"
-    r"creative|commons|attribution|noncommercial|sharealike|noderivatives|clause"
+    r"creative|commons|attribution|noncommercial|sharealike|noderivatives|clause|zero|simplified|new|"
+    r"isc|boost|eclipse|unlicense|unencumbered|only|waived"
 )
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 #: The part of a template's words that may be missing or added in a notice.
@@ -67,9 +123,9 @@ FOUND = "array<struct<line:int,license:string,saved:double,missing:array<string>
 
 
 def plain_word(word: str) -> str:
-    """A word as it is compared: licence is license, v is version, and 2.0 is 2."""
+    """A word as it is compared: licence is license, v and versions are version, and 2.0 is 2."""
     word = word.lower().replace("licenc", "licens")
-    return "version" if word == "v" else re.sub(r"(?:\.0+)+$", "", word)
+    return "version" if word in ("v", "versions") else re.sub(r"(?:\.0+)+$", "", word)
 
 
 @dataclass(frozen=True)
@@ -108,7 +164,7 @@ def _hint() -> re.Pattern:
     def spelled(word: str) -> str:
         if word[0].isdigit():
             return re.escape(word) + r"(?:\.0+)*"
-        return "v(?:ersion)?" if word == "version" else word.replace("licens", "licen[sc]")
+        return "v(?:ersions?)?" if word == "version" else word.replace("licens", "licen[sc]")
 
     pairs = set()
     for known in KNOWN:
@@ -178,8 +234,9 @@ def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str
     """Every license notice in a text: (start, end, license, saved, missing words, added words).
 
     A notice's wording differs from a template's in at most MOST_CHANGED of its words, and in no
-    word that tells licenses apart. Where several templates fit, the one that saves the most bytes as a
-    dictionary wins. ``saved`` is these bytes as a part of the template's.
+    word that tells licenses apart. Where several templates fit, the one with the most such words wins,
+    so that "or later" counts, then the one with the most words in common beyond the differing ones, then the one
+    that saves the most bytes as a dictionary. ``saved`` is these bytes as a part of the template's.
     """
     spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [plain_word(text[a:b]) for a, b in spans]
@@ -189,9 +246,11 @@ def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str
         if len(missing) + len(added) <= known.changes and not any(map(TELLING.fullmatch, missing + added)):
             first, last = start + first, start + last
             saved = saved_bytes(words[first:last], known.words)
-            fitting.append((-saved, first, last, known.license, saved / len(" ".join(known.words)), missing, added))
+            agreeing = len(known.words) - 2 * len(missing) - len(added)
+            telling = sum(map(bool, map(TELLING.fullmatch, known.words)))
+            fitting.append((-telling, -agreeing, -saved, first, last, known.license, saved / len(" ".join(known.words)), missing, added))
     notices, taken = [], set()
-    for _, first, last, *rest in sorted(fitting):
+    for _, _, _, first, last, *rest in sorted(fitting):
         if taken.isdisjoint(range(first, last)):
             taken.update(range(first, last))
             notices.append((spans[first][0], spans[last - 1][1], *rest))

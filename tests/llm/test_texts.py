@@ -201,6 +201,27 @@ def test_every_license_template_finds_itself():
             assert licenses.HINT.search(text) and [notice[2] for notice in licenses.scan_text(text)] == [name]
 
 
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("LicenseRef-All-Rights-Reserved", "(c) 2020 Some Body. ALL RIGHTS RESERVED."),
+        ("GPL-2.0-or-later", "Licensed under the GNU General Public License v2 or later."),
+        ("GPL-2.0-or-later", "either version 2 of the License, or (at your option) any later version."),
+        ("AGPL-3.0-only", "Released under the GNU Affero General Public License, version 3."),
+        ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+        ("ISC", "Licensed under the ISC License."),
+        ("CC0-1.0", "Released under CC0 1.0."),
+    ],
+)
+def test_common_license_notices(name, text):
+    if text.startswith("either"):
+        text = (
+            "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+            f"Public License as published by the Free Software Foundation; {text}"
+        )
+    assert licenses.HINT.search(text) and [notice[2] for notice in licenses.scan_text(text)] == [name]
+
+
 def test_license_notices_inside_long_lines(spark):
     random.seed(4)
     notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
