@@ -1,4 +1,4 @@
-"""Finding license notices by conditional compression."""
+"""Finding license notices by their wording, measured by conditional compression."""
 
 from __future__ import annotations
 
@@ -41,33 +41,40 @@ for _kind, _long in {
             f"a Creative Commons {_long} {_version} License",
             f"a Creative Commons {_long} {_version} {_port} License",
         )
+GNU = [
+    (short, version, long)
+    for short, long, versions in (
+        ("GPL", "GNU General Public License", ("2.0", "3.0")),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    )
+    for version in versions
+]
+for _short, _version, _long in GNU:
+    _title = f"the {_long}, version {_version}"
+    TITLES[f"{_short}-{_version}-only"] = (_title, f"{_title} only")
+    TITLES[f"{_short}-{_version}-or-later"] = tuple(
+        f"{_title} {end}" for end in ("or later", "or any later version", "or (at your option) any later version")
+    )
 
 #: Public wording of common license notices, by SPDX identifier (LicenseRef- where SPDX has none).
 TEMPLATES = {
     name: [f"{verb} {title}." for title in titles for verb in ("Licensed under", "Released under", "This work is licensed under")]
     for name, titles in TITLES.items()
 }
-for _short, _long, _versions in (
-    ("GPL", "GNU General Public License", ("2.0", "3.0")),
-    ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
-    ("AGPL", "GNU Affero General Public License", ("3.0",)),
-):
-    for _version in _versions:
-        _named = [f"{verb} under the {_long}, version {_version}" for verb in ("Licensed", "Released", "This work is licensed")]
-        _header = (
-            "you can redistribute it and/or modify it under the terms of the "
-            f"{_long} as published by the Free Software Foundation"
-        )
-        TEMPLATES[f"{_short}-{_version}-only"] = [
-            *(f"{text}{end}." for text in _named for end in ("", " only")),
-            f"{_header}, version {_version} of the License.",
-            f"{_header}; version {_version}.",
-        ]
-        TEMPLATES[f"{_short}-{_version}-or-later"] = [
-            *(f"{text} {end}." for text in _named for end in ("or later", "or any later version", "or (at your option) any later version")),
-            f"{_header}, either version {_version} of the License, or (at your option) any later version.",
-            f"{_header}; either version {_version} of the License, or any later version.",
-        ]
+for _short, _version, _long in GNU:
+    _header = (
+        "you can redistribute it and/or modify it under the terms of the "
+        f"{_long} as published by the Free Software Foundation"
+    )
+    TEMPLATES[f"{_short}-{_version}-only"] += [
+        f"{_header}, version {_version} of the License.",
+        f"{_header}; version {_version}.",
+    ]
+    TEMPLATES[f"{_short}-{_version}-or-later"] += [
+        f"{_header}, either version {_version} of the License, or (at your option) any later version.",
+        f"{_header}; either version {_version} of the License, or any later version.",
+    ]
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met:"
@@ -119,7 +126,10 @@ TELLING = re.compile(
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 #: The part of a template's words that may be missing or added in a notice.
 MOST_CHANGED = 0.2
-FOUND = "array<struct<line:int,license:string,saved:double,missing:array<string>,added:array<string>,notice:string>>"
+FOUND = (
+    "array<struct<line:int,start:int,end:int,license:string,saved:double,missing:array<string>,added:array<string>,"
+    "notice:string>>"
+)
 
 
 def plain_word(word: str) -> str:
@@ -147,6 +157,12 @@ def _template(name: str, text: str) -> Template:
 
 
 KNOWN = [_template(name, text) for name, texts in TEMPLATES.items() for text in texts]
+#: The words of each title, without its article.
+NAMES = {
+    tuple(word for word in _template(name, title).words if word not in ("the", "a")): name
+    for name, titles in TITLES.items()
+    for title in titles
+}
 #: Where each pair of neighbouring words stands: (number of the template, place in it).
 PLACES: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
 for _number, _known in enumerate(KNOWN):
@@ -230,6 +246,18 @@ def saved_bytes(words: list[str], template: tuple[str, ...], level: int = 3) ->
     return len(alone) - len(zstandard.ZstdCompressor(level=level, dict_data=dictionary).compress(data))
 
 
+def _named_next(words: list[str], at: int) -> tuple[int, int, str] | None:
+    """The license that a notice ending before word ``at`` names besides, after "or" or "and": (first, last, license)."""
+    first = at
+    while first < len(words) and words[first] in ("or", "and", "under", "the", "a"):
+        first += 1
+    if {"or", "and"}.isdisjoint(words[at:first]):
+        return None
+    fitting = [name for name in NAMES if tuple(words[first : first + len(name)]) == name]
+    longest = max(fitting, key=len, default=None)
+    return longest and (first, first + len(longest), NAMES[longest])
+
+
 def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str]]]:
     """Every license notice in a text: (start, end, license, saved, missing words, added words).
 
@@ -237,6 +265,9 @@ def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str
     word that tells licenses apart. Where several templates fit, the one with the most such words wins,
     so that "or later" counts, then the one with the most words in common beyond the differing ones, then the one
     that saves the most bytes as a dictionary. ``saved`` is these bytes as a part of the template's.
+
+    Notices may run over several lines, with comment marks between them. Licenses that a notice
+    joins to its own with "or" or "and" are notices too.
     """
     spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [plain_word(text[a:b]) for a, b in spans]
@@ -254,31 +285,38 @@ def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str
         if taken.isdisjoint(range(first, last)):
             taken.update(range(first, last))
             notices.append((spans[first][0], spans[last - 1][1], *rest))
+            while (joined := _named_next(words, last)) and taken.isdisjoint(range(*joined[:2])):
+                first, last, name = joined
+                taken.update(range(first, last))
+                own = words[first:last]
+                saved = saved_bytes(own, tuple(own)) / len(" ".join(own))
+                notices.append((spans[first][0], spans[last - 1][1], name, saved, [], []))
     return sorted(notices)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
-    """Every license notice in the lines of the documents' whole texts.
+    """Every license notice in the documents' whole texts.
 
     Words are compared with the wording of known notices wherever they share enough
     pairs of neighbouring words; ``scan_text`` says what confirms a notice.
-    Returns a row per notice: ``doc_id``, ``line`` (from 0), ``license`` (SPDX
-    identifier), ``saved``, ``missing`` and ``added`` (differing words) and
+    Returns a row per notice: ``doc_id``, ``line`` (that it starts in, from 0), ``start``
+    and ``end`` (its characters in the text), ``license`` (SPDX identifier), ``saved``, ``missing`` and ``added`` (differing words) and
     ``notice``, its text. Documents without a notice, null and empty texts have no row;
     repeated rows repeat their notices.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = []
+        found, names = [], ("line", "start", "end", "license", "saved", "missing", "added", "notice")
         hinted = pc.match_substring_regex(texts, HINT.pattern, ignore_case=True)
         for text, likely in zip(texts, hinted.to_pylist()):
             own = []
-            for at, line in enumerate(text.as_py().split("\n") if likely else ()):
-                for start, end, *notice in scan_text(line):
-                    own.append(dict(zip(("line", "license", "saved", "missing", "added", "notice"), (at, *notice, line[start:end]))))
+            text = text.as_py() if likely else ""
+            for start, end, *notice in scan_text(text):
+                values = (text.count("\n", 0, start), start, end, *notice, text[start:end])
+                own.append(dict(zip(names, values)))
             found.append(own)
         words = pa.list_(pa.string())
-        row = [("line", pa.int32()), ("license", pa.string()), ("saved", pa.float64()), ("missing", words)]
-        return pa.array(found, pa.list_(pa.struct([*row, ("added", words), ("notice", pa.string())])))
+        types = (pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.float64(), words, words, pa.string())
+        return pa.array(found, pa.list_(pa.struct(list(zip(names, types)))))
 
     return docs.select("doc_id", F.inline(F.arrow_udf(scan, FOUND)("text")))

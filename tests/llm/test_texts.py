@@ -222,6 +222,28 @@ def test_common_license_notices(name, text):
     assert licenses.HINT.search(text) and [notice[2] for notice in licenses.scan_text(text)] == [name]
 
 
+def test_license_notices_over_several_lines_and_several_in_a_line(spark):
+    wrapped = [
+        "/*",
+        " * This program is free software: you can redistribute it and/or modify",
+        " * it under the terms of the GNU General Public License as published by",
+        " * the Free Software Foundation, either version 3 of the License, or",
+        " * (at your option) any later version.",
+        " */",
+    ]
+    texts = [
+        "\n".join(wrapped),
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0 or the MIT license, at your option.",
+    ]
+    found = licenses.find_licenses(documents(spark, texts)).collect()
+    assert all(texts[r.doc_id][r.start : r.end] == r.notice for r in found)
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (0, 1, "GPL-3.0-or-later"),
+        *((i, 0, name) for i in (1, 2) for name in ("Apache-2.0", "MIT")),
+    ]
+
+
 def test_license_notices_inside_long_lines(spark):
     random.seed(4)
     notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
