@@ -23,8 +23,13 @@ def _with_columns_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language is no likelier than all others together."""
+    """Drop documents without letters, and those whose language is no likelier than all others together.
+
+    Where no document to learn from has a language, all documents with letters stay.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language(model, docs)["score"] >= 0.5)
 
 

@@ -282,6 +282,13 @@ def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, TEXTS).where("false")).count() == 0
 
 
+def test_pipeline_keeps_documents_with_letters_if_none_has_a_language(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, [None, "", "12 345 ½", "some words", "漢字"], langs=(None,))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {3, 4}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
