@@ -90,8 +90,19 @@ def _encoder(vocabulary: dict[str, int]):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _token_ids(encoder, text: str) -> np.ndarray:
-    """The ids of a text. Very long runs of white space, for which the pattern's
+def _token_ids(encoder, text: str, special: dict[str, int]) -> np.ndarray:
+    """The ids of a text, in which the strings of ``special`` tokens have their own ids."""
+    if not any(token in text for token in special):
+        return _ordinary_ids(encoder, text)
+    longest_first = sorted(special, key=len, reverse=True)
+    parts = re.split(f"({'|'.join(map(re.escape, longest_first))})", text)
+    return np.concatenate(
+        [np.array([special[x]], np.uint32) if at % 2 else _ordinary_ids(encoder, x) for at, x in enumerate(parts)]
+    )
+
+
+def _ordinary_ids(encoder, text: str) -> np.ndarray:
+    """The ids of a text without special tokens. Very long runs of white space, for which the pattern's
     backtracking runs out of stack, are cut where the pattern would cut them: before
     their last character, which belongs to what follows.
     """
@@ -122,14 +133,14 @@ def pack(
     the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the
     sequence) and ``ids`` (little-endian unsigned 32-bit integers). A null or
     empty text is the end id alone. Repeated rows are packed as often as they
-    occur. Strings of special tokens in a text are ordinary text.
+    occur. Strings of the file's added tokens in a text become these tokens' ids.
 
     ``tokenizer_file`` is a byte-level BPE file of the tokenizers library whose
     merges stand in the order of their ids. It is read once, by the driver.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = json.load(file)
-    special = {token["content"] for token in tokenizer["added_tokens"]}
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     vocabulary = {k: v for k, v in tokenizer["model"]["vocab"].items() if k not in special}
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = T.StructType(
@@ -166,7 +177,7 @@ def pack(
         for batch in batches:
             begin = 0
             for at, text in enumerate(batch.column(1)):
-                texts.append(np.append(_token_ids(encoder, text.as_py() or ""), end_id).astype("<u4"))
+                texts.append(np.append(_token_ids(encoder, text.as_py() or "", special), end_id).astype("<u4"))
                 held += len(texts[-1])
                 if held >= block_tokens:
                     keys.append(batch.column(0).slice(begin, at + 1 - begin))

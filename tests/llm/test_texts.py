@@ -21,8 +21,7 @@ def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
-    texts = [*TEXTS, "<|endoftext|> in a text", *("word " * n for n in range(1, 90))]
+    texts = [*TEXTS, "<|endoftext|> in a text", "two  <|endoftext|><|endoftext|>  more", *("word " * n for n in range(1, 90))]
     texts += ["a" + " " * 1_100_000 + "b \n", "a\n" + "\n" * 1_100_000, " \n" * 600_000 + "b"]
     pieces = packing.pack(documents(spark, texts).repartition(3), tokenizer_file(), window=64, block_tokens=3000).collect()
     ids, sequences = defaultdict(dict), defaultdict(list)
