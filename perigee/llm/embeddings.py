@@ -69,10 +69,14 @@ def _cell_links(
     cell, bucket, first_side, ids, copies = (cells.column(i).to_numpy(zero_copy_only=False) for i in range(5))
     vectors = cells.column(5)
     lengths = vectors.value_lengths().to_numpy()
-    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+    # Vectors of several lengths can share a hash; each length is a cell of its own.
+    order = np.lexsort((lengths, cell))
+    cell, bucket, first_side, ids, copies, lengths = (x[order] for x in (cell, bucket, first_side, ids, copies, lengths))
+    vectors = vectors.take(pa.array(order))
+    starts = np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]) | (lengths[1:] != lengths[:-1])))
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(cell)]):
-        if end - start < 2 or np.ptp(lengths[start:end]):
-            continue  # alone, or vectors of two lengths that share a hash
+        if end - start < 2:
+            continue
         flat = vectors.slice(start, end - start).flatten().to_numpy().astype(np.float64)
         units = unit_rows(flat.reshape(end - start, -1))
         a, b = np.nonzero(np.triu(units @ units.T >= threshold, 1))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +77,18 @@ def test_captures_without_an_id_are_archived(spark, scratch):
     read = warc.assemble(warc.read_records(spark, f"{scratch}/w"))
     got = Counter((r.i, r.type) for r in read.select(warc.capture_id(F.col("record_id")).alias("i"), "type").collect())
     assert got == {("", "response"): 2, ("4", "response"): 2, ("5", "revisit"): 1}
+
+
+def test_vectors_of_several_lengths_link_within_each(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for size in (16, 24):
+        for _ in range(30):
+            vector = random.standard_normal(size)
+            other = random.standard_normal(size)
+            other -= other @ vector / (vector @ vector) * vector
+            near = vector + 0.3 * np.linalg.norm(vector) / np.linalg.norm(other) * other  # a cosine of 0.958
+            rows += [(len(rows), vector.tolist()), (len(rows) + 1, near.tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_vectors(table).collect()}
+    assert got == {i: (1, i - i % 2) for i in range(len(rows))}
