@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perigee.llm import embeddings, language, licenses, lines, mixing, packing, quality, simhash, warc
+from perigee.llm import classifier, embeddings, language, licenses, lines, mixing, packing, quality, simhash, warc, whitening
 from perigee.session import work_folder
 
 
@@ -82,3 +82,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes."""
     mixed = mixing.mix(_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "spans")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and principal component, numbered from 1, its whitened value; and how well the whitening went."""
+    whitened = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return whitened.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error", values).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labelled ones."""
+    return classifier.classify(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -42,6 +42,20 @@ def for_each_row(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> D
     return changed.select(*(F.col(given).alias(c) if c == "doc_id" else F.col(f"`{c}`") for c in names))
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str, copies: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the columns of ``table`` for their ``key``, however many rows a key has.
+
+    ``table`` has every key once and the number of its ``rows`` as ``copies``. Keys with
+    over one in ``share`` of all rows, which can't be more than ``share`` keys, are broadcast; so no
+    key brings more than that part of the rows into one task.
+    """
+    total = table.agg(F.sum(copies)).first()[0] or 0
+    hot = F.col(copies) > total // share
+    common = F.broadcast(table.where(hot))
+    rest = rows.join(F.broadcast(table.where(hot).select(key)), key, "left_anti").join(table.where(~hot), key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut rows sorted by their first column anew, so that all rows of a value are in one batch."""
     held = []
