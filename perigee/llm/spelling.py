@@ -127,14 +127,17 @@ def near_words(words: DataFrame, symbols: int = 2) -> DataFrame:
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array(map(one_edit_apart, a.to_pylist(), b.to_pylist()), pa.bool_())
 
-    met = keys(False).join(keys(True).withColumnRenamed("id", "other"), "key").where("id <> other").select("id", "other")
-    return (
+    # Both words of a pair emit the other's reduced form, so that either order alone has all pairs.
+    met = keys(False).join(keys(True).withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other")
+    word = words.select("id", F.struct("word", "n").alias("one"))
+    near = (
         met.distinct()
-        .join(words.select("id", "word"), "id")
-        .join(words.select(F.col("id").alias("other"), F.col("word").alias("near_word"), F.col("n").alias("near_n")), "other")
-        .where(F.arrow_udf(compare, "boolean")("word", "near_word"))
-        .select("id", "near_word", "near_n")
+        .join(word, "id")
+        .join(word.withColumnsRenamed({"id": "other", "one": "two"}), "other")
+        .where(F.arrow_udf(compare, "boolean")("one.word", "two.word"))
     )
+    both = F.array(F.struct("id", "two.word", "two.n"), F.struct(F.col("other").alias("id"), "one.word", "one.n"))
+    return near.select(F.inline(both).alias("id", "near_word", "near_n"))
 
 
 def group_variants(docs: DataFrame, shortest: int = 7, least: int = 2, ratio: int = 10) -> DataFrame:
