@@ -28,6 +28,15 @@ def json_is_null(v: Column, path: str = "$") -> Column:
     return F.coalesce(F.is_variant_null(json_field(v, path)), F.lit(False))
 
 
+# Types that the value at a path can be asked for.
+OBJECT, ARRAY = "map<string,variant>", "array<variant>"
+
+
+def json_mistyped(v: Column, path: Column | str, to: str) -> Column:
+    """True when the value at ``path`` exists and isn't null, but can't be read as ``to``."""
+    return json_present(v, path) & ~json_is_null(v, path) & F.try_variant_get(v, path, to).isNull()
+
+
 # Text that reads as a number; Spark's own cast would also take type suffixes such as "1d".
 NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perigee.functions.dates import day_start_seconds, day_text, hours_since_day_start, parse_day
-from perigee.functions.json import coerce_number, json_is_null, json_present
+from perigee.functions.json import ARRAY, OBJECT, coerce_number, json_is_null, json_mistyped, json_present
 from perigee.schemas import RAW_COLUMNS, RAW
 
 FIRST = "$.close_approach_data[0]"
@@ -53,24 +53,37 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     pages.sparkSession.conf.set(REPEATED_KEYS, "true")
     day = day_text(F.col("feed_date"))
-    path = F.concat(F.lit("$.near_earth_objects['"), day, F.lit("']"))
     usable = (F.col("http_status") == 200) & F.col("doc").isNotNull()
     return (
         pages.withColumn("doc", F.try_parse_json("body"))
         .withColumn("day_key", day)
         .withColumn(
             "objects",
-            F.when(usable, F.try_variant_get(F.col("doc"), path, "array<variant>")),
+            F.when(usable, F.try_variant_get(F.col("doc"), _day_path(day), ARRAY)),
         )
     )
 
 
+def _day_path(day: Column) -> Column:
+    return F.concat(F.lit("$.near_earth_objects['"), day, F.lit("']"))
+
+
 def page_reason(parsed: DataFrame | None = None) -> Column:
-    """Why a whole page fails ingest, or NULL: bad status, unparsable body, null object map."""
+    """Why a whole page fails ingest, or NULL: bad status, unparsable body, null object map, or a wrong type.
+
+    The last is a body or object map that is no object, or a value for the day that is neither an array nor null.
+    """
+    doc = F.col("doc")
+    wrong_type = (
+        F.try_variant_get(doc, "$", OBJECT).isNull()
+        | json_mistyped(doc, "$.near_earth_objects", OBJECT)
+        | json_mistyped(doc, _day_path(F.col("day_key")), ARRAY)
+    )
     return (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
         .when(F.col("doc").isNull(), F.lit("unparsable_body"))
         .when(json_is_null(F.col("doc"), "$.near_earth_objects"), F.lit("null_objects"))
+        .when(wrong_type, F.lit("wrong_type"))
     )
 
 
@@ -78,8 +91,10 @@ def object_reason(obj: Column) -> Column:
     """Why an object fails ingest, or NULL for a valid object; the first reason that applies.
 
     The order is: a missing id key, a missing name key, an empty or null
-    approach array, an explicitly null parent object, a null hazard flag, and
-    a diameter, speed or distance that is present but null or not numeric.
+    approach array, an explicitly null parent object, a null hazard flag, a
+    diameter, speed or distance that is present but null or not numeric, and
+    an approach array, parent object or flag that is of another type: defaults
+    stand for absent keys only.
     """
     approaches = F.try_variant_get(obj, "$.close_approach_data", "array<variant>")
     no_approach = json_is_null(obj, "$.close_approach_data") | (F.coalesce(F.array_size(approaches), F.lit(-1)) == 0)
@@ -89,6 +104,11 @@ def object_reason(obj: Column) -> Column:
     bad_number = F.lit(False)
     for path in NUMBER_PATHS.values():
         bad_number = bad_number | (json_present(obj, path) & coerce_number(obj, path).isNull())
+    wrong_type = json_mistyped(obj, "$.close_approach_data", ARRAY) | json_mistyped(
+        obj, "$.is_potentially_hazardous_asteroid", "boolean"
+    )
+    for path in NULLABLE_PARENTS:
+        wrong_type = wrong_type | json_mistyped(obj, path, OBJECT)
     return (
         F.when(~json_present(obj, "$.id"), F.lit("missing_id"))
         .when(~json_present(obj, "$.name"), F.lit("missing_name"))
@@ -96,6 +116,7 @@ def object_reason(obj: Column) -> Column:
         .when(null_parent, F.lit("null_parent"))
         .when(json_is_null(obj, "$.is_potentially_hazardous_asteroid"), F.lit("null_flag"))
         .when(bad_number, F.lit("bad_number"))
+        .when(wrong_type, F.lit("wrong_type"))
     )
 
 

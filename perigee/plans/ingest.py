@@ -15,7 +15,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.operators.feed import (
@@ -55,6 +55,13 @@ class IngestResult:
             raise FailedDaysError(self.failed)
 
 
+def day_results(spark: SparkSession, result: IngestResult) -> DataFrame:
+    """Per feed day of a run its ``outcome`` (landed, empty or failed) and ``rows_landed``."""
+    outcome = {"ok": "landed", "empty": "empty", "failed": "failed"}
+    rows = [(day, outcome[status], objects if status == "ok" else 0) for day, _, objects, _, status in result.status]
+    return spark.createDataFrame(rows, "feed_date date, outcome string, rows_landed long")
+
+
 def landed_rows(recs: DataFrame, days: list[_dt.date]) -> DataFrame:
     """Raw rows of the listed days, from ``records``: valid objects only, in raw order and types."""
     spark = recs.sparkSession

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import http.client
-import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -68,26 +66,25 @@ def with_retries(call: Transport, day: str, retries: int, delay: float, sleep=ti
     return answer
 
 
-def archive_transport(folder: str) -> Transport:
-    """Replay saved responses: ``folder/day=yyyy-MM-dd/*`` holds the body of that day.
+def saved_responses(days: DataFrame, folder: str) -> DataFrame:
+    """One page per row of ``days``, like ``fetch_feed_days``, from responses saved as ``folder/day=yyyy-MM-dd/*``.
 
-    Reads a folder every executor can reach as a local path (a shared mount).
-    A missing day answers 404. A day with several saved responses fails, since
-    nothing says which of them holds.
+    Spark reads the folder, so it can be on any file system that Spark knows; one that
+    can't be read is an error. A day without a saved response has status 404. A day with several
+    has no status or body, since nothing says which of them holds.
     """
-
-    def fetch(day: str):
-        day_dir = os.path.join(folder, f"day={day}")
-        try:
-            names = sorted(n for n in os.listdir(day_dir) if not n.startswith((".", "_")))
-        except FileNotFoundError:
-            return 404, json.dumps({"error": "not archived"}), "HTTP 404"
-        if len(names) != 1:
-            return None, "", f"{len(names)} saved responses"
-        with open(os.path.join(day_dir, names[0]), encoding="utf-8") as handle:
-            return 200, handle.read(), None
-
-    return fetch
+    saved = days.sparkSession.read.schema("value string, day string").text(folder, wholetext=True)
+    found = saved.groupBy(F.to_date("day").alias("feed_date")).agg(
+        F.count("*").alias("n"), F.max("_metadata.file_modification_time").alias("fetched_at"), F.first("value").alias("body")
+    )
+    one = F.col("n") == 1
+    return days.select("feed_date").distinct().join(found, "feed_date", "left").select(
+        "feed_date",
+        "fetched_at",
+        F.when(one, 200).when(F.col("n").isNull(), 404).alias("http_status"),
+        F.when(one, F.col("body")).alias("body"),
+        F.when(F.col("n").isNull(), "no saved response").when(~one, F.concat("n", F.lit(" saved responses"))).alias("error"),
+    )
 
 
 def fetch_feed_days(days: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:

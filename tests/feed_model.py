@@ -40,13 +40,16 @@ def parse(body):
         return ABSENT
 
 
-def page_reason(status, doc):
+def page_reason(status, doc, day):
     if status != 200:
         return "http_status"
     if doc is ABSENT:
         return "unparsable_body"
     if isinstance(doc, dict) and "near_earth_objects" in doc and doc["near_earth_objects"] is None:
         return "null_objects"
+    days = doc.get("near_earth_objects", {}) if isinstance(doc, dict) else None
+    if not isinstance(days, dict) or not isinstance(days.get(day), (list, type(None))):
+        return "wrong_type"
     return None
 
 
@@ -88,6 +91,12 @@ def object_reason(o):
     ):
         if v is not ABSENT and _number(v) is None:
             return "bad_number"
+    parents = [v for v in (ed, km, first, rv, md) if v is not ABSENT]
+    flag = _get(o, "is_potentially_hazardous_asteroid")
+    if cad is not ABSENT and not isinstance(cad, list) or not all(isinstance(v, dict) for v in parents):
+        return "wrong_type"
+    if flag is not ABSENT and str(flag).lower() not in ("true", "false", "0", "1"):
+        return "wrong_type"
     return None
 
 
@@ -133,7 +142,7 @@ def model(pages):
         stat = days.setdefault(feed_date, {"pages": 0, "objects": 0, "bad": 0})
         stat["pages"] += 1
         doc = parse(body)
-        reason = page_reason(status, doc)
+        reason = page_reason(status, doc, day)
         if reason:
             invalid.append((page_id, None, feed_date, reason))
             stat["bad"] += 1

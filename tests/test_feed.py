@@ -78,6 +78,19 @@ def test_flatten_hand_built_day(spark):
     ]
 
 
+# Values of another type than ingest reads there, made up for the test.
+WRONG_TYPES = [
+    {"close_approach_data": {}},
+    {"close_approach_data": {"miss_distance": {"kilometers": "5"}}},
+    {"close_approach_data": ["2026-05-19"]},
+    {"close_approach_data": [{"relative_velocity": []}]},
+    {"close_approach_data": [{"miss_distance": 7}]},
+    {"estimated_diameter": "n/a"},
+    {"estimated_diameter": {"kilometers": [1]}},
+    {"is_potentially_hazardous_asteroid": "abc"},
+    {"is_potentially_hazardous_asteroid": []},
+]
+
 BROKEN = [
     ({"near_earth_objects": {"2026-05-19": [{"name": "x"}]}}, 200, "missing_id"),
     ({"near_earth_objects": {"2026-05-19": [{"id": "1"}]}}, 200, "missing_name"),
@@ -88,6 +101,8 @@ BROKEN = [
     ({"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "x", "is_potentially_hazardous_asteroid": None}]}}, 200, "null_flag"),
     ({"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "x", "close_approach_data": [{"miss_distance": {"kilometers": "n/a"}}]}]}}, 200, "bad_number"),
     ({"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "x", "close_approach_data": [{"miss_distance": {"kilometers": None}}]}]}}, 200, "bad_number"),
+    *[({"near_earth_objects": {"2026-05-19": [{"id": "1", "name": "x", **wrong}]}}, 200, "wrong_type") for wrong in WRONG_TYPES],
+    *[(body, 200, "wrong_type") for body in ([], "null", 5, {"near_earth_objects": []}, {"near_earth_objects": {"2026-05-19": {"a": 1}}})],
     ({"near_earth_objects": None}, 200, "null_objects"),
     ('{"near_earth_objects": {"2026-05-19": [{"id": "1", "na', 200, "unparsable_body"),
     ({"error": {"code": "OVER_RATE_LIMIT"}}, 429, "http_status"),

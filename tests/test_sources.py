@@ -5,9 +5,11 @@ import json
 import os
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from perigee.sources.feed_http import archive_transport, fetch_feed_days
+from perigee.sources.feed_http import fetch_feed_days, saved_responses
 from perigee.sources.jdbc import read_jdbc, write_jdbc
 from perigee.sources.tables import approach_versions
 from tests.compare import same_multiset
@@ -92,14 +94,20 @@ def test_load_counts_appended_rows(spark, scratch, data_dir):
     assert counts.count() == 31 and {r._version for r in counts.collect()} == {1799557200}
 
 
-def test_archived_days_answer_with_their_one_response(scratch):
+def test_saved_days_answer_with_their_one_response(spark, scratch):
     # Made-up responses: one on the first day, two on the second, none on the third.
     for name in ("day=2026-01-01/a", "day=2026-01-02/a", "day=2026-01-02/b", "day=2026-01-01/_SUCCESS"):
         path = os.path.join(scratch, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as file:
-            file.write("{}")
-    fetch = archive_transport(scratch)
-    assert fetch("2026-01-01") == (200, "{}", None)
-    assert fetch("2026-01-02") == (None, "", "2 saved responses")
-    assert fetch("2026-01-03")[0] == 404
+            file.write('{"a":\n1}\n')
+    days = spark.sql("SELECT explode(sequence(DATE'2026-01-01', DATE'2026-01-03')) AS feed_date")
+    for folder in (scratch, f"file://{scratch}"):
+        got = {str(r.feed_date): (r.http_status, r.body, r.error) for r in saved_responses(days, folder).collect()}
+        assert got == {
+            "2026-01-01": (200, '{"a":\n1}\n', None),
+            "2026-01-02": (None, None, "2 saved responses"),
+            "2026-01-03": (404, None, "no saved response"),
+        }
+    with pytest.raises(AnalysisException):
+        saved_responses(days, f"{scratch}/absent")
