@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perigee.operators import feed
+from perigee.operators import feed, structure
 from perigee.operators.versions import latest_versions
 from perigee.plans.ingest import ingest_days, quarantine, read_quarantine
 from perigee.fs import path_exists
@@ -14,8 +14,10 @@ from perigee.plans.runs import run_requests, withdrawn_approaches
 from perigee.schemas import RAW, RAW_COLUMNS, VERSIONED
 from perigee.session import work_folder
 from perigee.sources.raw import read_raw_days
-from perigee.sources.tables import feed_fetches, feed_pages
+from perigee.sources.responses import read_feed
+from perigee.sources.tables import feed_fetches, feed_pages, table_path
 from perigee.sources.versions import read_versions
+from perigee.streaming.alerts import read_alerts, watch_deadlines
 from perigee.streaming.ingest import ingest_stream, landed_days
 
 log = logging.getLogger(__name__)
@@ -145,3 +147,30 @@ def ingest_as_stream(
     if not path_exists(spark, raw_root):
         return spark.createDataFrame([], RAW)
     return landed_days(spark, raw_root, f"{work}/state")
+
+
+def listed_approaches(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Every approach that the logged responses list for their own day."""
+    return read_feed(spark, table_path(data_dir, "feed_fetches"), start, end)
+
+
+def structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paths and JSON types all fetched bodies hold, how often and since when."""
+    columns = ["http_status", "body", "fetched_at"]
+    return structure.structure_profile(feed_pages(spark, data_dir).select(*columns).union(feed_fetches(spark, data_dir).select(*columns)))
+
+
+def missing_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated diameters of the objects that the feed lists without one."""
+    return structure.missing_sizes(_parsed(spark, data_dir))
+
+
+def overdue_days(spark: SparkSession, data_dir: str, start="2024-01-01", end="2026-12-31", work: str | None = None) -> DataFrame:
+    """Follow the request log as a stream and return the days that had no usable response by their deadline.
+
+    The log is first laid out in files in the order of its requests, as a fetcher would leave them.
+    """
+    work = work or work_folder(spark, "overdue")
+    feed_fetches(spark, data_dir).repartitionByRange("fetched_at", "fetch_id").write.mode("overwrite").parquet(f"{work}/log")
+    watch_deadlines(spark, f"{work}/log", f"{work}/alerts", f"{work}/checkpoint", start, end)
+    return read_alerts(spark, f"{work}/alerts")
