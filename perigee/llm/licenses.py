@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Licenses that a notice names by title, by SPDX identifier.
 TITLES = {
     "0BSD": ("the Zero-Clause BSD License",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License", "the Apache License 2.0"),
     "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"),
     "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
@@ -38,6 +38,7 @@ for _kind, _long in {
     for _version, _port in {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}.items():
         TITLES[f"CC-{_kind}-{_version}"] = (
             f"CC {_kind} {_version}",
+            f"the CC {_kind} {_version} License",
             f"a Creative Commons {_long} {_version} License",
             f"a Creative Commons {_long} {_version} {_port} License",
         )
@@ -57,9 +58,19 @@ for _short, _version, _long in GNU:
         f"{_title} {end}" for end in ("or later", "or any later version", "or (at your option) any later version")
     )
 
+#: The dates in the title lines of the GNU licenses.
+DATES = {"GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007"}
+
 #: Public wording of common license notices, by SPDX identifier (LicenseRef- where SPDX has none).
 TEMPLATES = {
-    name: [f"{verb} {title}." for title in titles for verb in ("Licensed under", "Released under", "This work is licensed under")]
+    name: [
+        f"SPDX-License-Identifier: {name}",
+        *(
+            f"{start} {title}."
+            for title in titles
+            for start in ("Licensed under", "Licensed under the terms of", "This work is licensed under")
+        ),
+    ]
     for name, titles in TITLES.items()
 }
 for _short, _version, _long in GNU:
@@ -68,6 +79,7 @@ for _short, _version, _long in GNU:
         f"{_long} as published by the Free Software Foundation"
     )
     TEMPLATES[f"{_short}-{_version}-only"] += [
+        f"{_long} Version {_version}, {DATES[f'{_short}-{_version}']}",
         f"{_header}, version {_version} of the License.",
         f"{_header}; version {_version}.",
     ]
@@ -121,20 +133,28 @@ for _name, _texts in {
 TELLING = re.compile(
     r"[0-9].*|version|any|later|apache|bsd|mit|mozilla|gnu|lesser|affero|general|public|cc|by|nc|sa|nd|"
     r"creative|commons|attribution|noncommercial|sharealike|noderivatives|clause|zero|simplified|new|"
-    r"isc|boost|eclipse|unlicense|unencumbered|only|waived"
+    r"isc|boost|eclipse|unlicense|unencumbered|only|waived|gpl|lgpl|agpl|mpl|epl|bsl|identifier"
 )
 WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
 #: The part of a template's words that may be missing or added in a notice.
 MOST_CHANGED = 0.2
+#: Compression tells templates apart to about so many bytes, as a match costs a few itself.
+MARGIN = 8
 FOUND = (
     "array<struct<line:int,start:int,end:int,license:string,saved:double,missing:array<string>,added:array<string>,"
     "notice:string>>"
 )
 
 
+#: Other words for licensed.
+GRANTED = ("licensed", "released", "distributed", "published", "available", "provided", "offered")
+
+
 def plain_word(word: str) -> str:
-    """A word as it is compared: licence is license, v and versions are version, and 2.0 is 2."""
+    """A word as it is compared: licence is license, released is licensed, v and versions are version, and 2.0 is 2."""
     word = word.lower().replace("licenc", "licens")
+    if word in GRANTED:
+        return GRANTED[0]
     return "version" if word in ("v", "versions") else re.sub(r"(?:\.0+)+$", "", word)
 
 
@@ -146,6 +166,10 @@ class Template:
     words: tuple[str, ...]
     changes: int
 
+    @property
+    def telling(self) -> int:
+        return sum(bool(TELLING.fullmatch(word)) for word in self.words)
+
     @property
     def pairs(self) -> list[tuple[str, str]]:
         return list(zip(self.words, self.words[1:]))
@@ -163,50 +187,56 @@ NAMES = {
     for name, titles in TITLES.items()
     for title in titles
 }
-#: Where each pair of neighbouring words stands: (number of the template, place in it).
-PLACES: dict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
-for _number, _known in enumerate(KNOWN):
-    for _place, _pair in enumerate(_known.pairs):
-        PLACES[_pair].append((_number, _place))
 
 
-def _hint() -> re.Pattern:
-    """Matches every text with a notice.
+def _telling_pairs() -> set[tuple[str, str]]:
+    """Pairs of neighbouring words of which every notice has one.
 
-    A changed word breaks two pairs of neighbouring words at most, so of any
-    ``2 * changes + 1`` pairs of a template one is whole. The longest are the rarest.
+    A changed word breaks two pairs at most, so of any ``2 * changes + 1`` pairs
+    of a template one is whole. The longest are the rarest.
     """
+    pairs = set()
+    for known in KNOWN:
+        longest = sorted(set(known.pairs), key=lambda pair: (-len("".join(pair)), pair))
+        pairs.update(longest[: 2 * known.changes + 1])
+    return pairs
+
+
+PAIRS = _telling_pairs()
+
+
+def _hint() -> re.Pattern:
+    """Matches every text with a notice, as it finds all PAIRS."""
 
     def spelled(word: str) -> str:
         if word[0].isdigit():
             return re.escape(word) + r"(?:\.0+)*"
+        if word == GRANTED[0]:
+            return "(?:licen[sc]ed|" + "|".join(GRANTED[1:]) + ")"
         return "v(?:ersions?)?" if word == "version" else word.replace("licens", "licen[sc]")
 
-    pairs = set()
-    for known in KNOWN:
-        longest = sorted(set(known.pairs), key=lambda pair: (-len("".join(pair)), pair))
-        pairs.update(longest[: 2 * known.changes + 1])
-    return re.compile("|".join(rf"{spelled(a)}[\W\d_]*{spelled(b)}" for a, b in sorted(pairs)), re.IGNORECASE)
+    return re.compile("|".join(rf"{spelled(a)}[\W\d_]*{spelled(b)}" for a, b in sorted(PAIRS)), re.IGNORECASE)
 
 
 #: Only texts that match can hold a notice.
 HINT = _hint()
+#: No notice has more words.
+REACH = max(len(known.words) + known.changes for known in KNOWN)
+
 
+def candidate_blocks(words: list[str]) -> Iterator[tuple[int, int, int, int]]:
+    """Stretches of at most ``3 * REACH`` words around PAIRS: (start, end, first and last pair that it is for).
 
-def _blocks(words: list[str]) -> Iterator[tuple[Template, int, int]]:
-    """Every stretch of words, little longer than a template, that has enough of its pairs in about their places."""
-    starts = defaultdict(list)
-    for at, pair in enumerate(zip(words, words[1:])):
-        for number, place in PLACES.get(pair, ()):
-            starts[number].append(at - place)
-    for number, own in starts.items():
-        known = KNOWN[number]
-        own.sort()
-        slack, others, last = known.changes, len(known.pairs) - 2 * known.changes - 1, None
-        for start, end in zip(own, own[others:]):
-            if end - start <= slack and (last is None or start > last + slack):
-                last = start
-                yield known, max(0, start - slack), start + len(known.words) + 3 * slack
+    A notice with one of these pairs lies whole in the block; others may be cut off and are in another.
+    """
+    hits = [at for at, pair in enumerate(zip(words, words[1:])) if pair in PAIRS]
+    first = 0
+    while first < len(hits):
+        last = first
+        while last + 1 < len(hits) and hits[last + 1] <= hits[first] + REACH:
+            last += 1
+        yield max(0, hits[first] - REACH), min(len(words), hits[last] + REACH), hits[first], hits[last]
+        first = last + 1
 
 
 def wording_differences(words: list[str], template: tuple[str, ...]) -> tuple[int, int, list[str], list[str]]:
@@ -238,12 +268,65 @@ def wording_differences(words: list[str], template: tuple[str, ...]) -> tuple[in
     return i, end, missing[::-1], added[::-1]
 
 
-def saved_bytes(words: list[str], template: tuple[str, ...], level: int = 3) -> int:
-    """The bytes that the template saves as zstandard dictionary when the words are compressed."""
-    data, known = " ".join(words).encode(), " ".join(template).encode()
-    dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    alone = zstandard.ZstdCompressor(level=level).compress(data)
-    return len(alone) - len(zstandard.ZstdCompressor(level=level, dict_data=dictionary).compress(data))
+@cache
+def _compressors(level: int = 3) -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
+    """A compressor without a dictionary, and one for each template with its words as raw dictionary."""
+    primed = []
+    for known in KNOWN:
+        words = " ".join(known.words).encode()
+        dictionary = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=level)
+        primed.append(zstandard.ZstdCompressor(dict_data=dictionary))
+    return zstandard.ZstdCompressor(level=level), primed
+
+
+@lru_cache(4096)  # texts and notices often repeat
+def saved_bytes(words: tuple[str, ...]) -> list[int]:
+    """For each template the bytes that it saves as dictionary when the words are compressed."""
+    alone, primed = _compressors()
+    data = " ".join(words).encode()
+    size = len(alone.compress(data))
+    return [size - len(compressor.compress(data)) for compressor in primed]
+
+
+def confirmed(words: list[str], known: Template) -> tuple[int, int, list[str], list[str]] | None:
+    """``wording_differences`` if they are few enough and in no telling word, else None."""
+    own = set(words)
+    lacking = [word for word in known.words if word not in own]
+    if len(lacking) > known.changes or any(map(TELLING.fullmatch, lacking)):
+        return None
+    found = wording_differences(words, known.words)
+    changed = found[2] + found[3]
+    return None if len(changed) > known.changes or any(map(TELLING.fullmatch, changed)) else found
+
+
+def scan_block(words: list[str]) -> Iterator[tuple[int, int, str, float, list[str], list[str]]]:
+    """The notices in a block of words: (first word, end, license, saved, missing words, added words).
+
+    The block is compressed with each template as dictionary, and the exact differences in wording are to
+    confirm the templates in order of the bytes saved. The first that passes has found a notice. If others pass for the same
+    words, these alone are compressed anew; of those within MARGIN of the most bytes saved, the one
+    with the most telling words wins, so that "or later" counts. What is left on either side is a block of its own.
+    """
+    if len(words) < 2:
+        return
+    saved = saved_bytes(tuple(words))
+    ranked = sorted(range(len(KNOWN)), key=lambda i: (-saved[i], i))
+    passed = [(i, found) for i in ranked if (found := confirmed(words, KNOWN[i]))]
+    if not passed:
+        return
+    first, end = passed[0][1][:2]
+    rivals = [(i, found) for i, found in passed if found[0] < end and found[1] > first]
+    saved = saved_bytes(tuple(words[min(found[0] for _, found in rivals) : max(found[1] for _, found in rivals)]))
+    most = max(saved[i] for i, _ in rivals)
+    best = (rival for rival in rivals if saved[rival[0]] >= most - MARGIN)
+    number, (first, end, missing, added) = max(
+        best, key=lambda rival: (KNOWN[rival[0]].telling, -len(rival[1][2] + rival[1][3]), saved[rival[0]])
+    )
+    yield first, end, KNOWN[number].license, saved[number] / len(" ".join(KNOWN[number].words)), missing, added
+    yield from scan_block(words[:first])
+    for start, stop, *notice in scan_block(words[end:]):
+        yield start + end, stop + end, *notice
 
 
 def _named_next(words: list[str], at: int) -> tuple[int, int, str] | None:
@@ -261,44 +344,37 @@ def _named_next(words: list[str], at: int) -> tuple[int, int, str] | None:
 def scan_text(text: str) -> list[tuple[int, int, str, float, list[str], list[str]]]:
     """Every license notice in a text: (start, end, license, saved, missing words, added words).
 
-    A notice's wording differs from a template's in at most MOST_CHANGED of its words, and in no
-    word that tells licenses apart. Where several templates fit, the one with the most such words wins,
-    so that "or later" counts, then the one with the most words in common beyond the differing ones, then the one
-    that saves the most bytes as a dictionary. ``saved`` is these bytes as a part of the template's.
+    ``scan_block`` finds them in the text's ``candidate_blocks``. A notice's wording differs from its template's in at most
+    MOST_CHANGED of the words, and in no word that tells licenses apart. ``saved`` is what the template saves of the
+    notice alone, as a part of the template's length.
 
     Notices may run over several lines, with comment marks between them. Licenses that a notice
     joins to its own with "or" or "and" are notices too.
     """
     spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [plain_word(text[a:b]) for a, b in spans]
-    fitting = []
-    for known, start, end in _blocks(words):
-        first, last, missing, added = wording_differences(words[start:end], known.words)
-        if len(missing) + len(added) <= known.changes and not any(map(TELLING.fullmatch, missing + added)):
-            first, last = start + first, start + last
-            saved = saved_bytes(words[first:last], known.words)
-            agreeing = len(known.words) - 2 * len(missing) - len(added)
-            telling = sum(map(bool, map(TELLING.fullmatch, known.words)))
-            fitting.append((-telling, -agreeing, -saved, first, last, known.license, saved / len(" ".join(known.words)), missing, added))
     notices, taken = [], set()
-    for _, _, _, first, last, *rest in sorted(fitting):
-        if taken.isdisjoint(range(first, last)):
+    for start, stop, *pairs in candidate_blocks(words):
+        for first, last, *rest in sorted(scan_block(words[start:stop]), key=lambda notice: notice[:2]):
+            first, last = start + first, start + last
+            if last <= pairs[0] or first > pairs[1] or not taken.isdisjoint(range(first, last)):
+                continue
             taken.update(range(first, last))
             notices.append((spans[first][0], spans[last - 1][1], *rest))
             while (joined := _named_next(words, last)) and taken.isdisjoint(range(*joined[:2])):
                 first, last, name = joined
                 taken.update(range(first, last))
-                own = words[first:last]
-                saved = saved_bytes(own, tuple(own)) / len(" ".join(own))
-                notices.append((spans[first][0], spans[last - 1][1], name, saved, [], []))
+                saved = zip(saved_bytes(tuple(words[first:last])), KNOWN)
+                share = max(n / len(" ".join(known.words)) for n, known in saved if known.license == name)
+                notices.append((spans[first][0], spans[last - 1][1], name, share, [], []))
     return sorted(notices)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Every license notice in the documents' whole texts.
 
-    Words are compared with the wording of known notices wherever they share enough
-    pairs of neighbouring words; ``scan_text`` says what confirms a notice.
+    Blocks of words around telling pairs are compressed with the wording of each known notice as
+    dictionary; the templates that save most are confirmed by the exact differences (see ``scan_text``).
     Returns a row per notice: ``doc_id``, ``line`` (that it starts in, from 0), ``start``
     and ``end`` (its characters in the text), ``license`` (SPDX identifier), ``saved``, ``missing`` and ``added`` (differing words) and
     ``notice``, its text. Documents without a notice, null and empty texts have no row;

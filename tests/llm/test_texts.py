@@ -210,6 +210,12 @@ def test_every_license_template_finds_itself():
         ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
         ("ISC", "Licensed under the ISC License."),
         ("CC0-1.0", "Released under CC0 1.0."),
+        ("MIT", "SPDX-License-Identifier: MIT"),
+        ("GPL-3.0-or-later", "# SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("MIT", "Distributed under the terms of the MIT License."),
+        ("Apache-2.0", "It is available under the Apache License 2.0"),
+        ("CC-BY-SA-4.0", "Published under the CC BY-SA 4.0 license."),
+        ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"),
     ],
 )
 def test_common_license_notices(name, text):
@@ -243,6 +249,28 @@ def test_license_notices_over_several_lines_and_several_in_a_line(spark):
     ]
 
 
+def test_license_notices_equal_those_of_every_block_and_template(monkeypatch):
+    """Without the telling pairs and the quick look at the words, every stretch is tried with every template."""
+    random.seed(8)
+    notices = [text for texts in licenses.TEMPLATES.values() for text in texts]
+    filler = ("the", "work", "of", "license", "general", "under", "version", "rights", "permission", "software")
+    texts = []
+    for _ in range(12):
+        parts = [random.choice((random.choice(notices), " ".join(random.choices(filler, k=20)))) for _ in range(5)]
+        texts.append("\n".join(parts))
+    found = [licenses.scan_text(text) for text in texts]
+
+    def confirmed(words, known):
+        own = licenses.wording_differences(words, known.words)
+        changed = own[2] + own[3]
+        return None if len(changed) > known.changes or any(map(licenses.TELLING.fullmatch, changed)) else own
+
+    monkeypatch.setattr(licenses, "confirmed", confirmed)
+    monkeypatch.setattr(licenses, "candidate_blocks", lambda words: [(0, len(words), 0, len(words))])
+    assert sum(map(len, found)) > 15
+    assert [[n[:3] for n in own] for own in found] == [[n[:3] for n in licenses.scan_text(text)] for text in texts]
+
+
 def test_license_notices_inside_long_lines(spark):
     random.seed(4)
     notices = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
