@@ -61,3 +61,50 @@ def monthly_restatements(versions: DataFrame, since: dt.date | None = None) -> D
         "hazardous_rows", F.sum("hazardous_change").over(so_far)
     )
     return report.where(F.col("load_date") >= F.lit(since)) if since else report
+
+
+def headline_changes(versions: DataFrame, start, end, size: int = 10) -> DataFrame:
+    """When an approach entered or left the list of the ``size`` closest hazardous ones of a period, date by date.
+
+    A key's row holds from the date of the load that made it current to the next such date. Of the rows that
+    hold through a whole month of loads only the ``size`` closest can be on a list in it; with these, and those that come or go
+    in the month, the lists of its dates are made. So the work grows with the changes, not with dates times approaches.
+    """
+    best, _ = row_struct(versions, KEY)
+    day = F.to_date("updated_at")
+    first, last = versions.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    in_period = versions.where(F.col("close_approach_date").between(F.lit(start), F.lit(end)))
+    by_key = Window.partitionBy(*KEY).orderBy("since")
+    views = in_period.groupBy(*KEY, day.alias("since")).agg(F.max(best).alias("best")).withColumn("now", F.max("best").over(by_key))
+    held = (
+        views.withColumn("until", F.coalesce(F.date_sub(F.lead("since").over(by_key), 1), F.lit(last)))
+        .where("now.is_potentially_hazardous = 1")
+        .select(*KEY, "since", "until", F.col("now.miss_distance_km").alias("distance"))
+    )
+    months = F.explode(F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    by_month = held.select("*", months).withColumn("whole", (F.col("since") <= F.col("month")) & (F.col("until") >= F.last_day("month")))
+    closeness = [F.col("distance").asc_nulls_last(), "neo_id", "close_approach_date"]
+    place = F.row_number().over(Window.partitionBy("month", "whole").orderBy(*closeness))
+    lasting = by_month.where("whole").withColumn("place", place).where(F.col("place") <= size).drop("place")
+    dates = F.explode(F.sequence(F.greatest("since", "month"), F.least("until", F.last_day("month")))).alias("date")
+    listed = (
+        lasting.union(by_month.where("NOT whole"))
+        .select(*KEY, "distance", dates)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*closeness)))
+        .where(F.col("rank") <= size)
+    )
+    by_date = Window.partitionBy(*KEY).orderBy("date")
+    placed = listed.select(
+        *KEY,
+        "date",
+        "rank",
+        F.lag("date").over(by_date).eqNullSafe(F.date_sub("date", 1)).alias("was_on"),
+        F.lead("date").over(by_date).eqNullSafe(F.date_add("date", 1)).alias("stays_on"),
+    )
+    entered = placed.where("NOT was_on").select(F.col("date").alias("changed_on"), *KEY, F.lit("entered").alias("change"), "rank")
+    left = placed.where(~F.col("stays_on") & (F.col("date") < F.lit(last))).select(
+        F.date_add("date", 1).alias("changed_on"), *KEY, F.lit("left").alias("change"), "rank"
+    )
+    return entered.union(left)

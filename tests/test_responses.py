@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from perigee.jobs import feed as jobs
+from perigee.jobs.history import response_load_lag
 from perigee.sources.responses import listed_approaches, read_feed, stream_feed
-from perigee.sources.tables import feed_fetches, feed_pages
+from perigee.sources.tables import approach_versions, feed_fetches, feed_pages
 from perigee.streaming.alerts import read_alert_log, read_alerts, watch_deadlines
 from tests import feed_model
 from tests.compare import same_multiset
@@ -126,3 +127,24 @@ def test_estimated_sizes_follow_the_listed_ones(spark, data_dir):
     near = [r for r in got if r.absolute_magnitude_h in listed]
     assert near and all(math.isclose(r.diameter_max_km, listed[r.absolute_magnitude_h], rel_tol=0.02) for r in near)
     assert all(0 < r.diameter_min_km < r.diameter_max_km for r in got)
+
+
+def is_sound(r):
+    doc, day = feed_model.parse(r.body), r.feed_date.isoformat()
+    objects = feed_model.day_objects(doc, day)
+    return bool(objects) and not feed_model.page_reason(r.http_status, doc, day) and not any(map(feed_model.object_reason, objects))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_every_sound_response_has_its_first_load_in_time(spark, request, folder, scratch):
+    path, loads = request.getfixturevalue(folder), {}
+    for r in approach_versions(spark, path).collect():
+        loads.setdefault(r.feed_date, {}).setdefault(r.updated_at, set()).add((r.neo_id, r.close_approach_date))
+    expected = {}
+    for r in filter(is_sound, feed_fetches(spark, path).collect()):
+        own = loads.get(r.feed_date, {})
+        first = min((t for t in own if r.fetched_at <= t <= r.fetched_at + dt.timedelta(hours=3)), default=None)
+        lag = first and int(first.timestamp()) - int(r.fetched_at.timestamp())
+        expected[r.fetch_id] = (r.feed_date, r.fetched_at, first, lag, len(own[first]) if first else 0)
+    got = response_load_lag(spark, path, scratch).collect()
+    assert {r.fetch_id: tuple(r)[1:] for r in got} == expected and len(got) == len(expected) > 10
