@@ -28,6 +28,9 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
+#: The clusters of a document, each a part of the one before: all documents, its language, its source within that.
+LEVELS = ("every", "lang", "both")
+
 
 def text_statistics(data: bytes) -> tuple[int, ...]:
     """The STATISTICS of a text in UTF-8: words end at ASCII white space.
@@ -77,7 +80,7 @@ def chi_square_limit(tail: float, freedom: int) -> float:
 
 
 def _estimates(moments: DataFrame, inflate: float) -> DataFrame:
-    """Per cluster the centre and the inverse covariance, from means and mean products."""
+    """Per cluster the centre, the mean products and the inverse covariance, from the first two."""
     size = len(FEATURES)
     floor = np.diag(np.square(list(FEATURES.values())))
 
@@ -86,60 +89,77 @@ def _estimates(moments: DataFrame, inflate: float) -> DataFrame:
             centres = np.array(frame["centre"].tolist()).reshape(-1, size)
             products = np.array(frame["products"].tolist()).reshape(-1, size, size)
             spread = (products - centres[:, :, None] * centres[:, None, :]) * inflate + floor
-            yield pd.DataFrame({"own": frame["cluster"], "centre": list(centres), "inverse": list(np.linalg.inv(spread).reshape(-1, size**2))})
+            yield frame.assign(inverse=list(np.linalg.inv(spread).reshape(-1, size**2)))
 
-    return store(moments.mapInPandas(invert, "own string, centre array<double>, inverse array<double>"), "estimates")
+    columns = moments.select(F.col("cluster").alias("own"), "centre", "products")
+    schema = "own string, centre array<double>, products array<double>, inverse array<double>"
+    return store(columns.mapInPandas(invert, schema), "estimates")
 
 
-def robust_distances(points: DataFrame, core: float = 0.5, steps: int = 4) -> DataFrame:
+def robust_distances(points: DataFrame, core: float = 0.5, steps: tuple[int, ...] = (2, 2, 4), weight: float = 100) -> DataFrame:
     """Squared Mahalanobis distances from minimum-covariance-determinant estimates.
 
-    ``points`` has ``cluster`` and ``x``, an array of the FEATURES, among its columns. Starting at the
+    ``points`` has ``x``, an array of the FEATURES, and the cluster of each of the LEVELS among its columns. Starting at the
     medians, each concentration step takes the ``core`` share of a cluster's
     points with the smallest distances and computes mean and covariance from
-    these anew, which never raises the determinant. Every step is an aggregation
-    over all points. Returns ``points`` with ``distance``.
+    these anew. Every step is an aggregation over all points.
+
+    Each cluster starts from the estimates of the larger one that it belongs to, whose core counts in
+    its own as ``weight`` points more. So a small cluster leans on its language, a large one goes by its
+    own points, and no size makes a difference in kind. Returns ``points`` with ``distance``, by their last cluster.
     """
     size, limit = len(FEATURES), chi_square_limit(1 - core, len(FEATURES))
     inflate = core / chi_square_share(limit, size + 2)
     pairs = [(i, j) for i in range(size) for j in range(size)]
     distance = " + ".join(f"(x[{i}] - centre[{i}]) * (x[{j}] - centre[{j}]) * inverse[{i * size + j}]" for i, j in pairs)
 
-    def measured(estimates: DataFrame) -> DataFrame:
-        return points.join(estimates, F.expr("cluster = own")).withColumn("distance", F.expr(distance)).drop("own", "centre", "inverse")
+    def measured(estimates: DataFrame, level: str) -> DataFrame:
+        return points.join(estimates, F.expr(f"{level} = own")).withColumn("distance", F.expr(distance)).drop(*estimates.columns)
 
     middle = F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)))
-    medians = points.groupBy("cluster").agg(middle.alias("centre"))
+    medians = points.groupBy(F.col(LEVELS[0]).alias("cluster")).agg(middle.alias("centre"))
     still = F.expr("transform(sequence(0, {0}), k -> centre[k div {1}] * centre[k % {1}])".format(size**2 - 1, size))
-    estimates = _estimates(medians.withColumn("products", still), inflate)
-    for _ in range(steps):
-        near = measured(estimates)
-        # Stored, the edges have a known size: a row per cluster, which spares the points a shuffle.
-        edge = store(
-            near.groupBy(F.col("cluster").alias("own")).agg(F.percentile_approx("distance", core, 1000).alias("edge")), "edges"
-        )
-        moments = (
-            near.join(edge, F.expr("cluster = own"))
-            .where("distance <= edge")
-            .groupBy("cluster")
-            .agg(
-                F.array(*(F.avg(F.col("x")[i]) for i in range(size))).alias("centre"),
-                F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"),
+    estimates, larger = _estimates(medians.withColumn("products", still), inflate), None
+    for level, above, rounds in zip(LEVELS, (LEVELS[0], *LEVELS), steps):
+        if level != above:
+            larger = estimates.select(F.col("own").alias("above"), *(F.col(c).alias(f"larger_{c}") for c in ("centre", "products")))
+            parts = points.select(F.col(level).alias("part"), above).distinct().join(estimates, F.expr(f"{above} = own"))
+            estimates = store(parts.drop("own", above).withColumnRenamed("part", "own"), "starts")
+        for _ in range(rounds):
+            near = measured(estimates, level)
+            # Stored, the edges have a known size: a row per cluster, which spares the points a shuffle.
+            edge = store(
+                near.groupBy(F.col(level).alias("own")).agg(F.percentile_approx("distance", core, 1000).alias("edge")), "edges"
+            )
+            cores = (
+                near.join(edge, F.expr(f"{level} = own"))
+                .where("distance <= edge")
+                .groupBy(F.col(level).alias("cluster"))
+                .agg(
+                    F.first(above).alias("above"),
+                    F.count("*").alias("n"),
+                    F.array(*(F.avg(F.col("x")[i]) for i in range(size))).alias("centre"),
+                    F.array(*(F.avg(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("products"),
+                )
             )
-        )
-        estimates = _estimates(moments, inflate)
-    return measured(estimates)
+            if larger:
+                joined = cores.join(larger, "above")
+                for name in ("centre", "products"):
+                    mean = f"zip_with({name}, larger_{name}, (own, other) -> (n * own + {weight} * other) / (n + {weight}))"
+                    joined = joined.withColumn(name, F.expr(mean))
+                cores = joined
+            estimates = _estimates(cores, inflate)
+    return measured(estimates, LEVELS[-1])
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-6, least_docs: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, tail: float = 1e-6) -> DataFrame:
     """Judge whole texts by basic limits and by how far they lie from others of their language and source.
 
     A document fails the base rules with under 50 words or with over half its words in
     repeated three-word windows. The others are held against robust estimates for
     their language and source, and rejected where a distance like theirs has a
-    chance of less than ``tail``. Pairs of language and source with under
-    ``least_docs`` documents are judged by their language, and languages with too few
-    of those all together.
+    chance of less than ``tail``. The estimates of a source with few documents lean on those of its language, and these
+    on all documents (see ``robust_distances``).
 
     Returns ``doc_id``, the STATISTICS, ``base_failed``, ``distance`` (null if
     ``base_failed``) and ``kept``. A null text is an empty one, and null is a language or
@@ -151,20 +171,14 @@ def judge_quality(docs: DataFrame, tail: float = 1e-6, least_docs: int = 100) ->
         return pa.StructArray.from_arrays([pa.array(x) for x in columns.reshape(-1, 5).T], list(STATISTICS))
 
     schema = ", ".join(f"{name} long" for name in STATISTICS)
+    clusters = [F.lit("{}"), F.to_json(F.struct("lang")), F.to_json(F.struct("lang", "source"))]
     counted = store(
         docs.select("doc_id", "lang", "source", F.arrow_udf(statistics, schema)("text").alias("s"))
-        .select("doc_id", F.to_json(F.struct("lang")).alias("lang"), F.to_json(F.struct("lang", "source")).alias("both"), "s.*")
+        .select("doc_id", *(cluster.alias(level) for cluster, level in zip(clusters, LEVELS)), "s.*")
         .withColumn("base_failed", F.expr(BASE_FAILED)),
         "text-statistics",
     )
-    sound = counted.where("NOT base_failed")
-    pairs = sound.groupBy("both", "lang").agg(F.count("*").alias("n"))
-    alone = pairs.where(F.col("n") >= least_docs).select("both", F.col("both").alias("cluster"))
-    small = pairs.where(F.col("n") < least_docs)
-    langs = small.groupBy("lang").agg(F.sum("n").alias("total")).withColumn("name", F.when(F.col("total") >= least_docs, F.col("lang")).otherwise("{}"))
-    clusters = store(alone.union(small.join(langs, "lang").select("both", "name")), "clusters")
-    points = store(sound.join(clusters, "both").select("doc_id", *STATISTICS, "base_failed", "cluster"), "points")
-    judged = robust_distances(points.withColumn("x", F.array(*map(F.expr, FEATURES))))
+    judged = robust_distances(counted.where("NOT base_failed").withColumn("x", F.array(*map(F.expr, FEATURES))))
     failed = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     columns = ["doc_id", *STATISTICS, "base_failed", "distance"]
     kept = F.coalesce(F.col("distance") <= chi_square_limit(tail, len(FEATURES)), F.lit(False))

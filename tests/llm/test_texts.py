@@ -130,6 +130,51 @@ def test_quality_rejects_copies_that_are_a_third_of_a_cluster(spark):
     assert [got[i].kept for i in range(300)] == [True] * 200 + [False] * 100
 
 
+def plain_distances(x, levels, core=0.5, weight=100):
+    """Concentration steps as ``robust_distances`` describes them, one cluster at a time."""
+    size = x.shape[1]
+    inflate = core / quality.chi_square_share(quality.chi_square_limit(1 - core, size), size + 2)
+    floor = np.diag(np.square(list(quality.FEATURES.values())))
+    rank = lambda values: np.sort(values, axis=0)[int(np.ceil(core * len(values))) - 1]
+
+    def distances(points, mean, products):
+        apart = points - mean
+        return np.einsum("ni,ij,nj->n", apart, np.linalg.inv((products - np.outer(mean, mean)) * inflate + floor), apart)
+
+    mean = rank(x)
+    above = {None: (mean, np.outer(mean, mean))}
+    for level, (clusters, parents) in enumerate(zip(levels, [[None] * len(x), *levels])):
+        found = {}
+        for cluster in set(clusters):
+            own = np.array([c == cluster for c in clusters])
+            points, larger = x[own], above[parents[int(np.argmax(own))]]
+            now = larger
+            for _ in range((2, 2, 4)[level]):
+                near = distances(points, *now)
+                chosen = points[near <= rank(near)]
+                n, extra = len(chosen), weight if level else 0
+                now = tuple((n * a + extra * b) / (n + extra) for a, b in zip((chosen.mean(axis=0), chosen.T @ chosen / n), larger))
+            found[cluster] = now
+        above = found
+    return np.array([distances(x[i : i + 1], *above[c])[0] for i, c in enumerate(levels[-1])])
+
+
+def test_distances_of_small_and_large_clusters_equal_a_plain_version(spark):
+    numbers = np.random.default_rng(5)
+    x, rows = [], []
+    for lang, source, n in (("a", "1", 99), ("a", "2", 101), ("a", "3", 2), ("b", "1", 40), ("c", "9", 1), ("a", "4", 7)):
+        own = numbers.standard_normal((n, 5)) * numbers.random(5) + len(source) * 3 + ord(lang) - 97
+        own[: n // 4] += 9
+        x += own.tolist()
+        rows += [("", lang, lang + source)] * n
+    points = spark.createDataFrame([(i, *r, v) for i, (r, v) in enumerate(zip(rows, x))], "i int, every string, lang string, both string, x array<double>")
+    got = {r.i: r.distance for r in quality.robust_distances(points).collect()}
+    plain = plain_distances(np.array(x), list(zip(*rows)))
+    assert np.allclose([got[i] for i in range(len(x))], plain, rtol=1e-6)
+    limit = quality.chi_square_limit(1e-6, 5)
+    assert 20 < sum(plain > limit) < len(x) / 2
+
+
 def test_chi_square_limits():
     assert quality.chi_square_limit(0.05, 5) == pytest.approx(11.0705, abs=1e-4)
     assert quality.chi_square_share(4.3515, 5) == pytest.approx(0.5, abs=1e-4)
