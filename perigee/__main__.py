@@ -18,7 +18,7 @@ import inspect
 import os
 import sys
 
-from perigee.jobs import feed, raw, reports, warehouse
+from perigee.jobs import feed, history, raw, reports, warehouse
 from perigee.plans.backfill import backfill_from_feed
 from perigee.plans.ingest import FailedDaysError
 from perigee.sources.feed_http import http_transport
