@@ -23,7 +23,7 @@ from perigee.plans.backfill import backfill_from_feed
 from perigee.plans.ingest import FailedDaysError
 from perigee.sources.feed_http import http_transport
 
-MODULES = (raw, feed, reports, warehouse)
+MODULES = (raw, feed, reports, history, warehouse)
 
 
 def available_jobs() -> dict:
