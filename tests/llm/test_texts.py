@@ -180,11 +180,58 @@ def test_chi_square_limits():
     assert quality.chi_square_share(4.3515, 5) == pytest.approx(0.5, abs=1e-4)
 
 
-def test_language_model_codes_are_probabilities_and_predict_held_out_texts(spark, data_dir):
+def plain_chances(counts, context):
+    """The chances of all bytes after a context; ``counts`` has the bytes seen after each one."""
+    shorter = plain_chances(counts, context[1:]) if context else [1 / 256] * 256
+    own = counts[context]
+    if not own:
+        return shorter
+    total, rest = sum(own.values()) + len(own), sum(shorter[x] for x in range(256) if x not in own)
+    return [own[x] / total if x in own else len(own) / total * shorter[x] / rest for x in range(256)]
+
+
+def test_code_lengths_equal_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(language, "PART", 50)
+    texts = ["one two three, two three", "Œuvre ünd 漢字漢字", "", "one one one one"] * 2
+    model = language.train(documents(spark, texts, langs=("a", "b")), share=0.02)
+    unseen = ["one three", "漢漢", "x" * 120, "two\nthree"]
+    got = model.code_lengths([text.encode() for text in unseen])
+    for i, lang in enumerate(model.languages):
+        counts, total = defaultdict(Counter), 0
+        for text in texts[i::2]:
+            data = language.START + text.encode()
+            for at in range(language.DEPTH, len(data)):
+                total += 1
+                for length in range(language.DEPTH + 1):
+                    counts[data[at - length : at]][data[at]] += 1
+        kept = defaultdict(Counter, {c: own for c, own in counts.items() if sum(own.values()) >= 0.02 * total})
+        for j, text in enumerate(unseen):
+            data = language.START + text.encode()
+            chances = [plain_chances(kept, data[at - language.DEPTH : at])[data[at]] for at in range(language.DEPTH, len(data))]
+            assert got[j, i] == pytest.approx(-np.log2(chances).sum(), abs=0.01)
+
+
+def test_languages_that_differ_in_the_order_of_letters_only(spark):
+    """Made-up languages in a script of three bytes a letter, with the same letters as often."""
+    random.seed(9)
+    letters = "कखगघचछजझ"
+
+    def text(step):
+        at, own = random.randrange(8), []
+        for _ in range(60):
+            at = random.randrange(8) if random.random() < 0.3 else (at + step) % 8
+            own.append(letters[at])
+        return "".join(own)
+
+    docs = documents(spark, [text((1, 3)[i % 2]) for i in range(400)], langs=("x", "y"))
+    model = language.train(docs.where("doc_id < 200"))
+    found = docs.where("doc_id >= 200").select("lang", language.language(model, docs).alias("found")).collect()
+    assert all(r.lang == r.found.lang for r in found)
+
+
+def test_language_model_predicts_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = language.train(docs.where(~language.held_out()))
-    chances = np.exp2(-model.costs.reshape(-1, 256, len(model.languages)) / language.BIT).sum(axis=1)
-    assert np.allclose(chances, 1, atol=1e-3)
     found = docs.where(language.held_out()).select("lang", language.language(model, docs).alias("found")).collect()
     assert np.mean([r.lang == r.found.lang for r in found]) > 0.99
     odd = documents(spark, [None, "", "12 345 ½ ²", "the", "漢字"])
