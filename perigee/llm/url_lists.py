@@ -30,14 +30,15 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 def url_entries(url: Column) -> Column:
     """Every list entry that would cover a URL: its host, the domains above it, and host and path up to each slash.
 
-    Hosts are in lower case, without user, port and closing dot. A URL without
-    ``//`` and a host is covered by nothing.
+    Hosts are in lower case, without user, port and closing dot. No domain stands above
+    an IP address. A URL without ``//`` and a host is covered by nothing.
     """
-    host = F.regexp_extract(url, r"(?i)^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    host = F.regexp_extract(url, r"(?i)^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#\s]+\]|[^/?#:\s]+)", 1)
     host = F.rtrim(F.lower(host), F.lit("."))
     path = F.regexp_extract(url, r"^\s*[^:/?#]+://[^/?#]*(/[^?#\s]*)", 1)
     path = F.when(path == "", "/").otherwise(path)
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
+    address = host.rlike(r"^(\[.*\]|\d+(\.\d+){3})$")
+    labels, folders = F.when(address, F.array(host)).otherwise(F.split(host, r"\.")), F.split(path, "/")
     domains = F.transform(
         F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - 1)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
@@ -74,7 +75,7 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         captures.select(*(f"`{c}`" for c in own))
         .alias("captures")
-        .join(judged.alias("judged"), F.expr("captures.url = judged_url AND captures.fetched_at = judged_at"), "left")
+        .join(judged.alias("judged"), F.expr("captures.url = judged.judged_url AND captures.fetched_at = judged.judged_at"), "left")
         .select(
             *(F.col(f"captures.`{c}`") for c in own),
             F.col("judged.verdict.entry").alias("blocked_by"),
