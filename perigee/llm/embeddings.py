@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from perigee.llm.tables import components, merge_labels, store, whole_groups
+from perigee.llm.tables import components, join_counted, merge_labels, store, whole_groups
 
 #: A vector that can have a cosine: no null or non-finite component, and one that isn't zero.
 USABLE = """{0} IS NOT NULL AND NOT exists({0}, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))
@@ -124,14 +124,15 @@ def link_vectors(
     directly, copies included) and ``component_id``, the smallest ``vec_id`` that
     links reach. Vectors that are null, zero, empty or hold a null or non-finite
     component link with nothing; nor do vectors of different lengths, or without a
-    ``vec_id``. Repeated rows are vectors of their own, linked with each other.
+    ``vec_id``. Rows that repeat a ``vec_id`` are vectors of their own, each with its own links.
     """
     key = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
     keyed = vectors.select("vec_id", "embedding", F.when(F.expr("vec_id IS NOT NULL AND " + USABLE.format("embedding")), key).alias("key"))
     classes = store(
         keyed.where("key IS NOT NULL")
         .groupBy("key")
-        .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"), F.first("embedding").alias("vector")),
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("vector"))
+        .withColumn("class_id", F.monotonically_increasing_id()),
         "vector-classes",
     )
     far, near = sqrt(2), sqrt(2 - 2 * threshold)
@@ -174,14 +175,20 @@ def link_vectors(
     )
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     reached = components(found.select("node", "low")).withColumnRenamed("node", "member")
+    groups = (
+        reached.join(classes.select("class_id", "first_id"), F.expr("member = class_id"))
+        .groupBy("component")
+        .agg(F.min("first_id").alias("component_id"), F.count("*").alias("members"))
+    )
+    reached = join_counted(reached, store(groups, "vector-groups"), "component", "members").select("member", "component_id")
     result = (
-        classes.select("key", "class_id", "copies")
+        classes.select("key", "class_id", "first_id", "copies")
         .join(degrees, F.expr("class_id = node"), "left")
         .join(reached, F.expr("class_id = member"), "left")
         .select(
             "key",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "class_id").alias("component_id"),
+            F.coalesce("component_id", "first_id").alias("component_id"),
         )
     )
     return (
