@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perigee.llm import classifier, embeddings, language, licenses, lines, mixing, packing, quality, simhash, warc, whitening
+from perigee.llm.tables import store
 from perigee.session import work_folder
 
 
@@ -47,7 +48,9 @@ def archived_pages(spark: SparkSession, data_dir: str, date: str = "2026-01-01T0
     path = f"{work_folder(spark, 'archives')}/pages"
     pages = _table(spark, data_dir, "pages")
     warc.write_captures(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), path, date)
-    captures = warc.assemble(warc.read_records(spark, path))
+    # The payloads of responses have been measured by then.
+    payload = F.when(F.col("type").isin("request", "metadata"), F.col("payload"))
+    captures = warc.assemble(store(warc.read_records(spark, path).withColumn("payload", payload), "records"))
     return captures.select(
         F.regexp_extract(F.col("metadata")[0]["text"], r"captureId: (-?\d+)", 1).try_cast("long").alias("page_id"),
         "payload_bytes",

@@ -21,13 +21,15 @@ RECORD_SCHEMA = """record_id string, type string, headers map<string, string>, h
     payload_bytes long, payload_sha256 string"""
 
 
-def record_urn(capture_id: Column, kind: str) -> Column:
-    return F.concat(F.lit("<urn:capture:"), capture_id.cast("string"), F.lit(f":{kind}>"))
+def record_urn(capture_id: Column, number: Column, kind: str) -> Column:
+    """The id of a capture's record; ``number`` is null unless other captures have the same ``capture_id``."""
+    number = F.coalesce(F.concat(F.lit(":"), number.cast("string")), F.lit(""))
+    return F.concat(F.lit("<urn:capture:"), capture_id.cast("string"), F.lit(f":{kind}"), number, F.lit(">"))
 
 
 def capture_id(urn: Column) -> Column:
     """The id of the capture that a record written by ``write_captures`` belongs to."""
-    return F.regexp_extract(urn, "^<urn:capture:(.*):[a-z]+>$", 1)
+    return F.regexp_extract(urn, r"^<urn:capture:(.*):[a-z]+(?::\d+)?>$", 1)
 
 
 def _record(kind: Column | str, urn: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
@@ -38,7 +40,17 @@ def _record(kind: Column | str, urn: Column, headers: list[tuple[str, Column]],
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(END), block)
 
 
-def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 100, file_records: int = 15_000) -> None:
+def _numbered(captures: DataFrame) -> DataFrame:
+    """``captures`` with a ``number``, which is null unless some ids are null or repeat."""
+    captures = captures.select("id", "url", "payload")
+    if captures.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+        return captures.withColumn("number", F.lit(None).cast("long"))
+    return store(captures.withColumn("number", F.monotonically_increasing_id()), "numbered-captures")
+
+
+def write_captures(
+    captures: DataFrame, path: str, date: str, min_bytes: int = 100, file_records: int = 15_000, large: int = 1 << 18
+) -> None:
     """Write each capture to gzipped archives under ``path``: a response or revisit, a request and a metadata record.
 
     ``captures`` has ``id``, ``url`` and ``payload`` (text; null is empty). Of captures with equal payloads of at least ``min_bytes`` bytes, the
@@ -46,29 +58,30 @@ def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 1
     refer to it. ``date`` is the records' date, as in 2026-01-31T12:00:00Z.
     Control characters and spaces are left out of URLs; where nothing is left
     the target is the capture's own URN. A null id is written as an empty one and
-    never revisits. Captures that repeat an id each have their records, which
-    then share record ids. Each task writes files of at most ``file_records`` records,
-    since ``read_records`` holds a packed file in memory.
+    never revisits. Captures that repeat an id each have records of their own. Each task
+    writes files of at most ``file_records`` records, or 15 where payloads have over
+    ``large`` bytes, since ``read_records`` holds a packed file in memory.
     """
+    captures = _numbered(captures)
     payload = F.coalesce("payload", F.lit(""))
     digest = F.sha2(payload, 256)
     long_enough = F.octet_length(payload) >= min_bytes
     repeated = store(
         captures.where(long_enough)
         .groupBy(digest.alias("repeated"))
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "number"))).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n"),
         "repeated-payloads",
     )
     rows = (
-        captures.select("id", "url", payload.alias("payload"), digest.alias("digest"), long_enough.alias("long_enough"))
+        captures.select("id", "number", "url", payload.alias("payload"), digest.alias("digest"), long_enough.alias("long_enough"))
         .join(repeated, F.expr("digest = repeated AND long_enough"), "left")
-        .withColumn("original", F.when(F.col("first_id") != F.col("id"), F.col("first_id")))
+        .withColumn("original", F.when(F.col("first.id") != F.col("id"), F.col("first")))
     )
     revisit = F.col("original").isNotNull()
     own_id = F.coalesce(F.col("id").cast("string"), F.lit(""))
-    urn, response = F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), record_urn(own_id, "response")
+    urn, response = F.regexp_replace("url", r"[\x00-\x20\x7F]", ""), record_urn(own_id, F.col("number"), "response")
     target = F.when(F.length(urn) > 0, urn).otherwise(F.concat(F.lit("urn:capture:"), own_id))
     shared = [("WARC-Date", F.lit(date)), ("WARC-Target-URI", target)]
     http = F.concat(
@@ -85,30 +98,34 @@ def write_captures(captures: DataFrame, path: str, date: str, min_bytes: int = 1
                 *shared,
                 ("Content-Type", F.lit("application/http; msgtype=response")),
                 ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-                ("WARC-Refers-To", record_urn(F.col("original"), "response")),
+                ("WARC-Refers-To", record_urn(F.col("original.id"), F.col("original.number"), "response")),
                 ("WARC-Profile", F.when(revisit, F.lit(PROFILE))),
             ],
             http,
         ),
         _record(
             "request",
-            record_urn(own_id, "request"),
+            record_urn(own_id, F.col("number"), "request"),
             [*shared, ("Content-Type", F.lit("application/http; msgtype=request")), ("WARC-Concurrent-To", response)],
             F.concat(F.lit("GET "), target, F.lit(f" HTTP/1.1{END}")),
         ),
         _record(
             "metadata",
-            record_urn(own_id, "metadata"),
+            record_urn(own_id, F.col("number"), "metadata"),
             [*shared, ("Content-Type", F.lit("application/warc-fields")), ("WARC-Concurrent-To", response)],
             F.concat(F.lit("captureId: "), own_id, F.lit("\r\n")),
         ),
     )
-    (
-        rows.select(F.explode(records))
-        .write.option("lineSep", END)  # what closes a record
-        .option("maxRecordsPerFile", file_records)
-        .text(path, compression="gzip")
-    )
+    is_large = F.octet_length("payload") > large
+    for some, most in ((~is_large, file_records), (is_large, min(file_records, 15))):
+        (
+            rows.where(some)
+            .select(F.explode(records))
+            .write.mode("append")
+            .option("lineSep", END)  # what closes a record
+            .option("maxRecordsPerFile", most)
+            .text(path, compression="gzip")
+        )
 
 
 class _Archive:
@@ -157,9 +174,16 @@ class _Archive:
 
 
 def _fields(lines: str) -> dict[str, str]:
-    """Header fields by lower-case name; a line that starts with white space goes on with the one before."""
-    lines = re.sub(r"\r\n[ \t]+", " ", lines)
-    return {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines.split("\r\n")) if name}
+    """Header fields by lower-case name; a line that starts with white space goes on with the one before.
+
+    The values of a repeated field are joined by a comma and a space.
+    """
+    fields: dict[str, str] = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"):
+        name, _, value = line.partition(":")
+        if name := name.strip().lower():
+            fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()
+    return fields
 
 
 def _records(content: bytes) -> Iterator[dict]:
@@ -229,19 +253,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit with the requests and metadata records that name it.
 
-    A request or metadata record belongs to the response whose id stands in its
-    WARC-Concurrent-To field. Returns the columns of ``records`` for each response
+    They belong together if either names the other in a WARC-Concurrent-To field, of
+    which a record may have several. Returns the columns of ``records`` for each response
     and revisit, and ``requests`` and ``metadata``, arrays of (record_id, headers,
-    text) in order of record id, empty where nothing names the response.
+    text) in order of record id, empty where there are none. ``records`` is read more
+    than once, so store it if it comes from archives.
     """
+    names = F.split(F.col("headers")["warc-concurrent-to"], ", ")
+    others = records.where("type IN ('request', 'metadata')").select(
+        "type",
+        names.alias("names"),
+        F.struct("record_id", "headers", F.concat("http", F.col("payload").cast("string")).alias("text")).alias("record"),
+    )
+    named = records.where("type IN ('response', 'revisit')").select(
+        F.col("record_id").alias("response_id"), F.explode(F.array_distinct(names)).alias("name")
+    )
     attached = (
-        records.where("type IN ('request', 'metadata')")
-        .select(
-            F.col("headers")["warc-concurrent-to"].alias("response_id"),
-            "type",
-            F.struct("record_id", "headers", F.concat("http", F.col("payload").cast("string")).alias("text")).alias("record"),
+        others.select(F.explode(F.array_distinct("names")).alias("response_id"), "type", "record")
+        .unionByName(
+            others.join(named, F.expr("record.record_id = name AND NOT coalesce(array_contains(names, response_id), false)"))
+            .select("response_id", "type", "record")
         )
-        .where("response_id IS NOT NULL")
         .groupBy("response_id")
         .agg(
             *(

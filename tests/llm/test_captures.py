@@ -43,6 +43,9 @@ def test_archives_of_others_are_read(spark, scratch):
         record("response", "r1", "Content-Type: application/http;\r\n msgtype=response\r\n", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n\xff\x00"),
         record("request", "q1", "WARC-Concurrent-To: <r1>\r\n", b"GET /"),
         record("request", "q2", "", b"GET /alone"),
+        record("response", "r2", "WARC-Concurrent-To: <q3>\r\nWARC-Concurrent-To: <m1>\r\n", b""),
+        record("request", "q3", "WARC-Concurrent-To: <r2>\r\nWARC-Concurrent-To: <r1>\r\n", b"GET /both"),
+        record("metadata", "m1", "", b"made: up"),
         record("revisit", "v1", "WARC-Payload-Digest: sha1:ABC\r\n", b""),
     ]
     os.makedirs(f"{scratch}/w")
@@ -50,20 +53,31 @@ def test_archives_of_others_are_read(spark, scratch):
         with open(f"{scratch}/w/{name}", "wb") as file:
             file.write(data)
         rows = {r.record_id: r for r in warc.assemble(warc.read_records(spark, f"{scratch}/w/{name}")).collect()}
-        assert set(rows) == {"<r1>", "<v1>"}
-        assert rows["<r1>"].payload == b"\xff\x00" and [q.record_id for q in rows["<r1>"].requests] == ["<q1>"]
+        assert set(rows) == {"<r1>", "<r2>", "<v1>"}
+        assert [q.record_id for q in rows["<r2>"].requests] == ["<q3>"] and [m.text for m in rows["<r2>"].metadata] == ["made: up"]
+        assert rows["<r1>"].payload == b"\xff\x00" and [q.record_id for q in rows["<r1>"].requests] == ["<q1>", "<q3>"]
         assert rows["<v1>"].payload_bytes is None and rows["<v1>"].payload_sha256 is None
 
 
+def test_addresses_are_entries_of_their_own(spark):
+    urls = ["http://1.2.3.4:80/a/b", "https://[2001:DB8::1]:8080/x", "http://4.example/"]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = [set(r[0]) for r in table.select(url_lists.url_entries(F.col("url"))).collect()]
+    assert got[0] == {"1.2.3.4", "1.2.3.4/", "1.2.3.4/a/", "1.2.3.4/a/b"}
+    assert got[1] == {"[2001:db8::1]", "[2001:db8::1]/", "[2001:db8::1]/x"}
+    assert got[2] == {"4.example", "4.example/"}
+
+
 def test_url_lists_hold_for_the_time_of_the_fetch(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     changes = [("a.example", day(3), True), ("a.example", day(3), False), ("a.example", day(5), True), ("a.example", day(8), False),
                ("a.example", day(20), True), ("www.a.example/dir/", day(4), True), ("b.example/page", day(1), True), (None, day(1), True)]
     urls = ["https://www.A.example:80/dir/x?q#f", "http://u:p@a.example", "http://ba.example/", "http://b.example/page",
             "http://b.example/page/", "b.example/page", "http://x", None, ""]
-    captures = [(u, day(n), "x") for u in urls for n in (1, 3, 7, 8, 25)] + [("http://a.example", None, "x"), ("http://a.example", day(7), "x")]
+    captures = [(u, day(n), "x", "x", "x") for u in urls for n in (1, 3, 7, 8, 25)]
+    captures += [("http://a.example", t, "x", "x", "x") for t in (None, day(7))]
     listed = spark.createDataFrame(changes, "entry string, changed_at timestamp, listed boolean")
-    table = spark.createDataFrame(captures, "url string, fetched_at timestamp, allowed string")
+    table = spark.createDataFrame(captures, "url string, fetched_at timestamp, allowed string, judged_url string, judged_at string")
     got = sorted((r.url or "", r.fetched_at.day if r.fetched_at else 0, r.blocked_by) for r in url_lists.filter_captures(table, listed).collect() if not r.allowed)
     www = [(urls[0], n, "a.example" if n == 3 else "www.a.example/dir/") for n in (3, 7, 8, 25)]
     bare = [("http://a.example", 7, "a.example")] + [(urls[1], n, "a.example") for n in (3, 7, 25)]

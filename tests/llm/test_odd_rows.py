@@ -69,6 +69,13 @@ def test_vectors_without_an_id_link_with_nothing(spark):
     assert got == {(1, 2, 1): 2, (3, 2, 1): 1, (None, 0, None): 2}
 
 
+def test_different_vectors_that_share_an_id_keep_their_own_links(spark):
+    rows = [(7, [1.0, 0.0, 0.0]), (7, [0.0, 1.0, 0.0]), (1, [1.0, 0.1, 0.0]), (9, [0.0, 1.0, 0.1]), (8, [0.0, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = Counter(tuple(r) for r in embeddings.link_vectors(table).collect())
+    assert got == {(7, 1, 1): 1, (7, 1, 7): 1, (1, 1, 1): 1, (9, 1, 7): 1, (8, 0, 8): 1}
+
+
 def test_captures_without_an_id_are_archived(spark, scratch):
     page = "A made-up page. " * 20
     rows = [(None, None, page), (None, "http://a.example/", "x"), (4, "http://a.example/", page), (4, None, page), (5, None, page)]
@@ -77,6 +84,10 @@ def test_captures_without_an_id_are_archived(spark, scratch):
     read = warc.assemble(warc.read_records(spark, f"{scratch}/w"))
     got = Counter((r.i, r.type) for r in read.select(warc.capture_id(F.col("record_id")).alias("i"), "type").collect())
     assert got == {("", "response"): 2, ("4", "response"): 2, ("5", "revisit"): 1}
+    rows = read.collect()
+    assert len({r.record_id for r in rows}) == 5 and all(len(r.requests) == len(r.metadata) == 1 for r in rows)
+    [revisit] = [r for r in rows if r.type == "revisit"]
+    assert revisit.headers["warc-refers-to"] in {r.record_id for r in rows}
 
 
 def test_vectors_of_several_lengths_link_within_each(spark):
