@@ -38,6 +38,7 @@ def _has_letter(text: str) -> bool:
 def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Every byte of the texts with the ``DEPTH`` bytes before it, as one number, in blocks.
 
+    The byte itself stands first, then the nearest one before it: the order of the numbers holds for shorter contexts too.
     A block is (places of its texts, where each one's numbers begin, numbers).
     """
 
@@ -45,7 +46,7 @@ def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(piece) for piece in pieces])
         grams = np.zeros(len(data) - DEPTH, np.int64)
-        for at in range(DEPTH + 1):
+        for at in reversed(range(DEPTH + 1)):
             grams = (grams << 8) | data[at : at + len(grams)]
         across = (ends[:-1, None] - np.arange(1, DEPTH + 1)).ravel()  # these reach into the next text
         begins = np.append(0, ends[:-1]) - DEPTH * np.arange(len(ends))
@@ -86,13 +87,13 @@ class ByteModel:
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """What each byte costs after the ``DEPTH`` bytes before it, in parts of a bit."""
-        total, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+        total, left = np.zeros(len(grams), np.int64), np.argsort(grams)  # searching in order is faster
         for length in reversed(range(DEPTH + 1)):
-            own = grams[left] & _tail(length + 1)
+            own = grams[left] >> 8 * (DEPTH - length)
             at, seen = _find(self.grams[length], own)
             total[left[seen]] += self.costs[length][at[seen]]
             left, own = left[~seen], own[~seen]
-            at, known = _find(self.contexts[length], own >> 8)
+            at, known = _find(self.contexts[length], own & _tail(length))
             total[left[known]] += self.escapes[length][at[known]]
         total[left] += 8 * BIT
         return total
@@ -110,9 +111,9 @@ def _fit(counts: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
     for length, (grams, times) in enumerate(counts):
         order = np.argsort(grams)
         grams, times = grams[order], times[order]
-        contexts, place = np.unique(grams >> 8, return_inverse=True)
+        contexts, place = np.unique(grams & _tail(length), return_inverse=True)
         kinds, total = np.bincount(place), np.bincount(place, times)
-        below = chances[np.searchsorted(shorter, grams & _tail(max(length, 1)))]
+        below = chances[np.searchsorted(shorter, grams >> 8 if length else grams)]
         rest = np.maximum(1 - np.bincount(place, below), np.finfo(float).eps)
         weight = np.where(kinds < 256, total + kinds, total)  # after all 256 bytes nothing is left to escape to
         shorter, chances = grams, times / weight[place]
@@ -195,10 +196,10 @@ def train(docs: DataFrame, share: float = 1 / 20_000) -> LanguageModel:
         "byte-counts",
     )
     total = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
+    context = Window.partitionBy("lang", "length", F.expr("gram & (shiftleft(1L, 8 * length) - 1)"))
     kept = (
         grams.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-        .withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * (length + 1)) - 1)"))
+        .withColumn("gram", F.expr(f"shiftright(gram, 8 * ({DEPTH} - length))"))
         .groupBy("lang", "length", "gram")
         .agg(F.sum("n").alias("n"))
         .withColumn("times", F.sum("n").over(context))
