@@ -89,7 +89,8 @@ def watch_deadlines(
                 )
             else:
                 found = found.where("NOT withdrawn")
-            found.select("feed_date", "requests", "answered_at", "withdrawn").coalesce(1).write.mode("overwrite").parquet(
+            # Only the new alerts, a row per day at most, meet in one task.
+            found.select("feed_date", "requests", "answered_at", "withdrawn").repartition(1).write.mode("overwrite").parquet(
                 f"{alerts_root}/epoch={epoch}"
             )
         finally:

@@ -195,7 +195,8 @@ def running_counts_by_day(
     """
 
     def process(df: DataFrame, epoch: int) -> None:
-        df.select("close_approach_date", F.col("count").alias("row_count")).coalesce(1).write.mode(
+        # A shuffle of one row per date: coalesced, a single task would count all state partitions and hold their memory.
+        df.select("close_approach_date", F.col("count").alias("row_count")).repartition(1).write.mode(
             "overwrite"
         ).parquet(out_root)
 

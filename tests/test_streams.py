@@ -59,6 +59,16 @@ def test_running_counts_equal_batch_counts(spark, scratch):
     assert same_multiset(spark.read.parquet(out), expected)
 
 
+def test_running_counts_have_a_task_for_every_state_partition(spark, scratch):
+    source = f"{scratch}/v"
+    approach_versions(spark, SMALL).coalesce(1).write.parquet(source)
+    query = running_counts_by_day(spark, source, f"{scratch}/o", f"{scratch}/ck")
+    jobs, partitions = spark.sparkContext.statusTracker(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stages = [s for job in jobs.getJobIdsForGroup(str(query.runId)) for s in jobs.getJobInfo(job).stageIds]
+    # The file, the keys seen, the counts on top of them, the table of counts.
+    assert [jobs.getStageInfo(s).numTasks for s in sorted(stages)] == [1, partitions, partitions, 1]
+
+
 def test_stream_ingest_lands_what_batch_ingest_lands(spark, scratch):
     from perigee.plans.ingest import ingest_days
     from perigee.sources.raw import read_raw_days
